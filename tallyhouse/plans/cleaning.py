@@ -318,3 +318,43 @@ def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [feed_rejects(read_feed(spark, data_dir, s), s) for s in (TRANSACTIONS, SALES, INVENTORY)]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return stage_table(out, scratch_path(spark, "quarantine"))
+
+
+def staged_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each clean feed as CSV, read it back with its schema and count mismatches.
+
+    Empty text and null are one value on the CSV side, so both sides map
+    empty strings to null before comparing; everything else must be equal.
+    """
+    from tallyhouse.sources.staged_csv import read_staged_csv, write_staged_csv
+
+    root = scratch_path(spark, "staged-csv")
+    parts = []
+    for spec in (TRANSACTIONS, SALES, INVENTORY):
+        clean = stage_table(CLEANERS[spec.name](read_feed(spark, data_dir, spec)), f"{root}/{spec.name}.parquet")
+        write_staged_csv(clean, f"{root}/{spec.name}.csv")
+        back = read_staged_csv(spark, f"{root}/{spec.name}.csv", clean.schema)
+
+        def blank_as_null(df: DataFrame) -> DataFrame:
+            return df.select(
+                *[
+                    F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                    if f.dataType.simpleString() == "string"
+                    else F.col(f.name)
+                    for f in df.schema.fields
+                ]
+            )
+
+        written, read = blank_as_null(clean), blank_as_null(back)
+        tagged = (
+            written.select(F.lit("w").alias("_side"))
+            .unionByName(read.select(F.lit("r").alias("_side")))
+            .unionByName(written.exceptAll(read).select(F.lit("m").alias("_side")))
+        )
+        counts = tagged.agg(
+            F.count_if(F.col("_side") == "w").alias("rows_written"),
+            F.count_if(F.col("_side") == "r").alias("rows_read"),
+            F.count_if(F.col("_side") == "m").alias("mismatches"),
+        )
+        parts.append(counts.select(F.lit(spec.name).alias("feed"), "rows_written", "rows_read", "mismatches"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
