@@ -135,3 +135,217 @@ def stock_valuation(t: Tables) -> DataFrame:
             "stock_value",
         )
     )
+
+
+def fifo_cost_of_goods(t: Tables) -> DataFrame:
+    """Cost of goods issued when every issue takes the oldest received units first.
+
+    Per product, moves run in (date, move_id) order. With x = issued minus
+    received so far, the units issued while no lot had stock add up to
+    U = max(0, largest prefix of x), and the issues that did find stock
+    consume exactly the first M = issued - U received units, in lot order.
+    So the cost is an overlap of each lot's unit interval with (0, M], and
+    the running sums come from two levels: within a product-day (ordered by
+    move id) and across days (one row per product and day). No task ever
+    holds more than one product-day of moves.
+    """
+    m = moves_loaded(t).select(
+        "product_name",
+        "full_date",
+        "move_id",
+        F.col("quantity").cast("bigint").alias("q"),
+        (F.col("move_type") == "IN").alias("is_in"),
+        "unit_price",
+    )
+    m = m.withColumn("_x", F.when(F.col("is_in"), -F.col("q")).otherwise(F.col("q"))).withColumn(
+        "_in", F.when(F.col("is_in"), F.col("q")).otherwise(F.lit(0))
+    )
+    in_day = (
+        Window.partitionBy("product_name", "full_date")
+        .orderBy("move_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    m = m.withColumn("_rx", F.sum("_x").over(in_day)).withColumn("_rin", F.sum("_in").over(in_day))
+    days = m.groupBy("product_name", "full_date").agg(
+        F.sum("_x").alias("_sx"), F.max("_rx").alias("_px"), F.sum("_in").alias("_sin")
+    )
+    before = (
+        Window.partitionBy("product_name")
+        .orderBy("full_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    days = days.withColumn("_cx", F.coalesce(F.sum("_sx").over(before), F.lit(0))).withColumn(
+        "_cin", F.coalesce(F.sum("_sin").over(before), F.lit(0))
+    )
+    per_product = days.groupBy("product_name").agg(
+        F.greatest(F.max(F.col("_cx") + F.col("_px")), F.lit(0)).alias("unmatched_qty"),
+        F.sum("_sin").alias("_total_in"),
+        (F.sum("_sx") + F.sum("_sin")).alias("out_qty"),
+    ).withColumn("_matched", F.col("out_qty") - F.col("unmatched_qty"))
+    lots = (
+        m.filter("is_in")
+        .join(days.select("product_name", "full_date", "_cin"), ["product_name", "full_date"])
+        .withColumn("_end", F.col("_cin") + F.col("_rin"))
+        .withColumn("_start", F.col("_end") - F.col("q"))
+        .join(per_product.select("product_name", "_matched"), "product_name")
+    )
+    taken = F.greatest(F.least(F.col("_end"), F.col("_matched")) - F.col("_start"), F.lit(0))
+    lots = lots.withColumn("_taken", taken).withColumn("_left", F.col("q") - F.col("_taken"))
+    money = "decimal(38,2)"
+    lot_sums = lots.groupBy("product_name").agg(
+        F.sum(F.col("_taken").cast("decimal(20,0)") * F.col("unit_price")).cast(money).alias("cost_of_goods"),
+        F.sum(F.when(F.col("unit_price").isNull(), F.col("_taken")).otherwise(F.lit(0))).alias("unpriced_qty"),
+        F.sum(F.col("_left").cast("decimal(20,0)") * F.coalesce("unit_price", F.lit(0))).cast(money).alias(
+            "remaining_value"
+        ),
+    )
+    out = per_product.join(lot_sums, "product_name", "left")
+    return out.select(
+        "product_name",
+        F.col("out_qty").cast("bigint").alias("out_qty"),
+        F.coalesce("cost_of_goods", F.lit(0).cast(money)).alias("cost_of_goods"),
+        F.coalesce("unpriced_qty", F.lit(0)).cast("bigint").alias("unpriced_qty"),
+        F.col("unmatched_qty").cast("bigint").alias("unmatched_qty"),
+        (F.col("_total_in") - F.col("_matched")).cast("bigint").alias("remaining_qty"),
+        F.coalesce("remaining_value", F.lit(0).cast(money)).alias("remaining_value"),
+    )
+
+
+def price_periods(clean_moves: DataFrame) -> DataFrame:
+    """Validity-dated unit price periods per product from clean stock moves.
+
+    A period starts at a product's first priced row and whenever the price
+    differs from the previous row's (rows ordered by date, then file order).
+    "Previous row" is found in two levels, inside a product-day and across
+    days, so a product with very many moves never lands in one task.
+    """
+    rows = clean_moves.filter(
+        F.col("product_name").isNotNull() & F.col("unit_price").isNotNull()
+    ).select(
+        "product_name",
+        F.col("date").alias("full_date"),
+        F.round("unit_price", 2).cast("decimal(12,2)").alias("price"),
+        "file_time",
+        "file_name",
+        "row_num",
+    )
+    order = ["file_time", "file_name", "row_num"]
+    day = Window.partitionBy("product_name", "full_date").orderBy(*order)
+    rows = rows.withColumn("_prev", F.lag("price").over(day)).withColumn("_rn", F.row_number().over(day))
+    key = F.struct(*order)
+    blocks = rows.groupBy("product_name", "full_date").agg(
+        F.min_by("price", key).alias("_first"),
+        F.max_by("price", key).alias("_last"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("price"))).alias("_inner"),
+    )
+    by_day = Window.partitionBy("product_name").orderBy("full_date")
+    blocks = blocks.withColumn("_prev_last", F.lag("_last").over(by_day))
+    blocks = blocks.withColumn(
+        "_opens", F.col("_prev_last").isNull() | (F.col("_first") != F.col("_prev_last"))
+    ).withColumn("_changes", F.col("_inner") + F.col("_opens").cast("int"))
+    upto = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_changes").over(upto), F.lit(0)))
+    flagged = rows.join(
+        blocks.select("product_name", "full_date", "_opens", "_offset"), ["product_name", "full_date"]
+    ).withColumn(
+        "_flag",
+        (
+            ((F.col("_rn") == 1) & F.col("_opens"))
+            | (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("price")))
+        ).cast("int"),
+    )
+    running = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = flagged.withColumn("period", (F.col("_offset") + F.sum("_flag").over(running)).cast("int"))
+    periods = flagged.groupBy("product_name", "period").agg(
+        F.min("full_date").alias("valid_from"),
+        F.first("price").alias("unit_price"),
+        F.count(F.lit(1)).alias("moves"),
+    )
+    nxt = periods.select(
+        "product_name",
+        (F.col("period") - 1).alias("period"),
+        F.col("valid_from").alias("valid_to"),
+    )
+    return periods.join(nxt, ["product_name", "period"], "left").select(
+        "product_name", "period", "valid_from", "valid_to", "unit_price", "moves"
+    )
+
+
+def weekly_issues(t: Tables) -> DataFrame:
+    """Units issued per product and ISO week (weeks start on Monday)."""
+    return (
+        moves_loaded(t)
+        .filter(F.col("move_type") == "OUT")
+        .groupBy("product_name", F.date_trunc("week", "full_date").cast("date").alias("week_start"))
+        .agg(F.sum("quantity").cast("bigint").alias("issued"))
+    )
+
+
+def weekly_demand_forecast(t: Tables, horizon: int = 4, history: int = 8) -> DataFrame:
+    """Forecast of weekly issued units per product for the next ``horizon`` weeks.
+
+    The forecast is the mean of the last ``history`` calendar weeks up to the
+    product's latest issue week, with weeks without issues counted as 0 (so
+    a product that stopped selling forecasts toward zero, flagging future
+    dead stock). Weeks are pre-aggregated, so the per-product work is
+    bounded by the number of weeks, not by the number of moves.
+    """
+    w = weekly_issues(t)
+    last = w.groupBy("product_name").agg(F.max("week_start").alias("_last_week"))
+    recent = w.join(last, "product_name").filter(
+        F.col("week_start") > F.date_sub("_last_week", 7 * history)
+    )
+    stats = recent.groupBy("product_name", "_last_week").agg(
+        (F.sum("issued") / F.lit(history)).alias("forecast_units"),
+        F.count(F.lit(1)).alias("active_weeks"),
+    )
+    steps = F.sequence(F.lit(1), F.lit(horizon))
+    return stats.select(
+        "product_name",
+        F.explode(steps).alias("weeks_ahead"),
+        "forecast_units",
+        "active_weeks",
+        "_last_week",
+    ).select(
+        "product_name",
+        F.date_add("_last_week", F.col("weeks_ahead") * 7).alias("week_start"),
+        "weeks_ahead",
+        F.col("forecast_units").cast("double").alias("forecast_units"),
+        (F.col("active_weeks") / F.lit(history)).cast("double").alias("active_share"),
+    )
+
+
+def reorder_alerts(t: Tables, lead_time_days: int = 14, window_days: int = 90) -> DataFrame:
+    """Products whose stock runs out within the lead time at their recent issue rate.
+
+    The issue rate is the units issued in the ``window_days`` up to the
+    latest move date in the data, per day; days of cover = stock / rate.
+    """
+    m = moves_loaded(t)
+    as_of = m.agg(F.max("full_date")).first()[0]
+    if as_of is None:
+        return current_stock(t).limit(0)
+    recent = (
+        m.filter((F.col("move_type") == "OUT") & (F.col("full_date") > F.date_sub(F.lit(as_of), window_days)))
+        .groupBy("product_name")
+        .agg(F.sum("quantity").alias("_issued"))
+    )
+    stock = current_stock(t)
+    j = stock.join(recent, "product_name").withColumn(
+        "avg_daily_issue", (F.col("_issued") / F.lit(window_days)).cast("double")
+    )
+    j = j.withColumn(
+        "days_of_cover",
+        F.when(F.col("avg_daily_issue") > 0, F.greatest(F.col("current_stock"), F.lit(0)) / F.col("avg_daily_issue")),
+    )
+    return j.filter(F.col("days_of_cover") < lead_time_days).select(
+        "product_name",
+        "product_category",
+        "current_stock",
+        "avg_daily_issue",
+        F.col("days_of_cover").cast("double").alias("days_of_cover"),
+        F.lit(lead_time_days).alias("lead_time_days"),
+        F.ceil(F.col("avg_daily_issue") * lead_time_days * 2 - F.greatest(F.col("current_stock"), F.lit(0)))
+        .cast("bigint")
+        .alias("suggested_order_qty"),
+    )
