@@ -149,3 +149,30 @@ SURROGATE_IDS = {
     "dim_customer": "customer_id",
     "dim_product": "product_id",
 }
+
+
+def struct(spec: str) -> StructType:
+    """A StructType from ``"name type, name type"`` text, without needing a session."""
+    import re
+
+    from pyspark.sql.types import DoubleType, TimestampNTZType
+
+    simple = {
+        "string": StringType(),
+        "bigint": LongType(),
+        "int": IntegerType(),
+        "date": DateType(),
+        "timestamp": TimestampType(),
+        "timestamp_ntz": TimestampNTZType(),
+        "boolean": BooleanType(),
+        "double": DoubleType(),
+    }
+    fields = []
+    for name, kind in re.findall(r"(\w+)\s+(decimal\(\d+,\s*\d+\)|\w+)", spec):
+        if kind.startswith("decimal"):
+            p, s = re.findall(r"\d+", kind)
+            dtype = DecimalType(int(p), int(s))
+        else:
+            dtype = simple[kind]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)

@@ -82,10 +82,24 @@ class Warehouse:
         return {n: self.table(n) for n in (names or TABLES)}
 
     # ---------------------------------------------------------------- writes
-    def append(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a new batch and commit it; returns the batch path."""
+    @staticmethod
+    def _batch_name(tag: str | None) -> str:
+        stamp = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        return f"{tag}--{stamp}" if tag else stamp
+
+    @staticmethod
+    def tag_of(path: str) -> str | None:
+        batch = path.rstrip("/").rsplit("/", 1)[-1]
+        return batch.split("--", 1)[0] if "--" in batch else None
+
+    def append(self, name: str, rows: DataFrame, tag: str | None = None) -> str:
+        """Write ``rows`` as a new batch and commit it; returns the batch path.
+
+        ``tag`` (for example a micro-batch epoch) is kept in the batch name so
+        readers can select batches written before or by a given step.
+        """
         schema = self.schemas[name]
-        batch = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        batch = self._batch_name(tag)
         path = f"{self.root}/{name}/{batch}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
             "errorifexists"
@@ -97,6 +111,52 @@ class Warehouse:
         self._log().append((name, path))
         return path
 
+    # ------------------------------------------------ state (current version)
+    def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> str:
+        """Commit a new full version of a state table (readers see the latest)."""
+        batch = self._batch_name(tag)
+        path = f"{self.root}/{name}/{batch}"
+        rows.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(name, batch, path, dt.datetime.now())], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log().append((name, path))
+        return path
+
+    def _paths(self, name: str, before_tag: str | None, only_tag: str | None = None) -> list[str]:
+        paths = self.committed_paths(name)
+        if before_tag is not None:
+            paths = [p for p in paths if (self.tag_of(p) or "") < before_tag]
+        if only_tag is not None:
+            paths = [p for p in paths if self.tag_of(p) == only_tag]
+        return paths
+
+    def latest_tag(self, name: str) -> str | None:
+        tags = [self.tag_of(p) for p in self.committed_paths(name)]
+        tags = [t for t in tags if t]
+        return max(tags) if tags else None
+
+    def current(self, name: str, schema: StructType, before_tag: str | None = None) -> DataFrame:
+        """Latest committed version of a state table (optionally the latest before a tag)."""
+        paths = self._paths(name, before_tag)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        latest = max(paths, key=lambda p: p.rstrip("/").rsplit("/", 1)[-1])
+        return self.spark.read.schema(schema).parquet(latest)
+
+    def rows(
+        self, name: str, schema: StructType, before_tag: str | None = None, only_tag: str | None = None
+    ) -> DataFrame:
+        """Committed batches of an append-only side table (optionally before / with a tag)."""
+        paths = self._paths(name, before_tag, only_tag)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def append_rows(self, name: str, rows: DataFrame, tag: str | None = None) -> str:
+        """Append to a side table that is not part of the star schema."""
+        self.schemas.setdefault(name, rows.schema)
+        return self.append(name, rows, tag)
+
     # ------------------------------------------------------ consumed files
     def loaded_files(self) -> DataFrame:
         try:
