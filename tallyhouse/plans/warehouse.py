@@ -402,16 +402,28 @@ def stage_feeds(spark: SparkSession, data_dir: str, staging: str) -> dict[str, D
     }
 
 
-def run_loads(wh, clean: Mapping[str, DataFrame]) -> DataFrame:
+class LoadInterrupted(RuntimeError):
+    """Raised by ``run_loads`` when asked to stop after a number of table writes."""
+
+
+def run_loads(
+    wh, clean: Mapping[str, DataFrame], tag: str | None = None, stop_after: int | None = None
+) -> DataFrame:
     """Run the three loads in order against a stored warehouse; returns this run's rejects.
 
     Dimensions are committed and read back before the fact that uses them,
-    so a restart after any table write resumes where the load stopped.
+    so a restart after any table write resumes where the load stopped: every
+    append is anti-joined against what is stored. ``stop_after`` stops the
+    run after that many committed writes (to rehearse a failure).
     """
     tables = wh.tables()
+    writes = [0]
 
     def append(name: str, rows: DataFrame) -> DataFrame:
-        wh.append(name, rows)
+        if stop_after is not None and writes[0] >= stop_after:
+            raise LoadInterrupted(f"stopped before writing {name}")
+        wh.append(name, rows, tag)
+        writes[0] += 1
         return wh.table(name)
 
     rejects = [
