@@ -426,12 +426,20 @@ def run_loads(
         writes[0] += 1
         return wh.table(name)
 
-    rejects = [
-        load_transactions(tables, clean["transactions"], append),
-        load_sales(tables, clean["sales_funnel"], append),
-        load_inventory(tables, clean["inventory"], append),
-    ]
-    return rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
+    rejects = []
+    for feed, loader in (
+        ("transactions", load_transactions),
+        ("sales_funnel", load_sales),
+        ("inventory", load_inventory),
+    ):
+        if feed in clean:
+            # One commit per feed: its dimensions and fact appear together or not at all.
+            with wh.transaction():
+                rejects.append(loader(tables, clean[feed], append))
+    out = rejects[0] if rejects else empty(wh.spark, "load_rejects")
+    for r in rejects[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def load_into(spark: SparkSession, data_dir: str, root: str):

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or {**TABLES, **SIDE_TABLES})
         self._commits: list[tuple[str, str]] | None = None
+        self._pending: list[tuple[str, str, str]] | None = None
 
     # ------------------------------------------------------------ commit log
     def _log(self) -> list[tuple[str, str]]:
@@ -66,8 +68,47 @@ class Warehouse:
         """Forget the cached log (to see commits made by another writer)."""
         self._commits = None
 
+    @contextmanager
+    def transaction(self):
+        """Group several table writes into one commit.
+
+        Inside the block every write lands in its own batch folder and is
+        visible to this handle's reads; the commit records of all of them are
+        written in one step at the end. If the block fails, nothing was
+        committed and the written folders stay invisible to every reader.
+        """
+        if self._pending is not None:
+            yield self
+            return
+        self._pending = []
+        try:
+            yield self
+            pending, self._pending = self._pending, None
+            if pending:
+                now = dt.datetime.now()
+                records = self.spark.createDataFrame(
+                    [(n, b, p, now) for n, b, p in pending], _COMMIT_SCHEMA
+                )
+                records.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+                self._log().extend((n, p) for n, _, p in pending)
+        except BaseException:
+            self._pending = None
+            raise
+
+    def _commit(self, name: str, batch: str, path: str) -> None:
+        if self._pending is not None:
+            self._pending.append((name, batch, path))
+            return
+        record = self.spark.createDataFrame([(name, batch, path, dt.datetime.now())], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log().append((name, path))
+
     def committed_paths(self, table: str) -> list[str]:
-        return [p for t, p in self._log() if t == table]
+        """Committed batches of a table, plus this handle's own uncommitted ones."""
+        paths = [p for t, p in self._log() if t == table]
+        if self._pending:
+            paths += [p for t, _, p in self._pending if t == table]
+        return paths
 
     # ----------------------------------------------------------------- reads
     def table(self, name: str) -> DataFrame:
@@ -104,11 +145,7 @@ class Warehouse:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
             "errorifexists"
         ).parquet(path)
-        record = self.spark.createDataFrame(
-            [(name, batch, path, dt.datetime.now())], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._log().append((name, path))
+        self._commit(name, batch, path)
         return path
 
     # ------------------------------------------------ state (current version)
@@ -117,9 +154,7 @@ class Warehouse:
         batch = self._batch_name(tag)
         path = f"{self.root}/{name}/{batch}"
         rows.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(name, batch, path, dt.datetime.now())], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._log().append((name, path))
+        self._commit(name, batch, path)
         return path
 
     def _paths(self, name: str, before_tag: str | None, only_tag: str | None = None) -> list[str]:
