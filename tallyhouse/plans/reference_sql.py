@@ -65,7 +65,7 @@ txn_norm AS (
          {_title('vendor')} AS vendor,
          coalesce({_title('is_recurring')} = 'Yes', false) AS is_recurring,
          file_time, file_name, row_num
-  FROM raw_transactions),
+  FROM (SELECT DISTINCT * FROM raw_transactions)),
 clean_transactions AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ORDER}) AS _rn FROM txn_norm)
@@ -84,7 +84,7 @@ lead_norm AS (
          {_title('sales_rep')} AS sales_rep,
          {_keep('remarks')} AS remarks,
          file_time, file_name, row_num
-  FROM raw_leads),
+  FROM (SELECT DISTINCT * FROM raw_leads)),
 clean_sales AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY {_ORDER}) AS _rn
@@ -100,7 +100,7 @@ move_norm AS (
          {_number('unit_price')} AS unit_price,
          {_title('warehouse')} AS warehouse,
          file_time, file_name, row_num
-  FROM raw_stock_moves),
+  FROM (SELECT DISTINCT * FROM raw_stock_moves)),
 clean_inventory AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY move_id ORDER BY {_ORDER}) AS _rn
@@ -108,6 +108,37 @@ clean_inventory AS (
     WHERE date IS NOT NULL AND move_type IN ('IN', 'OUT') AND quantity IS NOT NULL AND quantity > 0)
   WHERE _rn = 1)"""
 
+REJECTS_SQL = f"""WITH {CLEAN_FEEDS_SQL},
+txn_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {_ORDER}) AS _rn FROM txn_norm),
+lead_ranked AS (
+  SELECT *, CASE WHEN stage IS NOT NULL AND stage_date IS NOT NULL THEN
+              row_number() OVER (PARTITION BY lead_id, stage IS NOT NULL AND stage_date IS NOT NULL
+                                 ORDER BY {_ORDER}) END AS _rn
+  FROM lead_norm),
+move_ranked AS (
+  SELECT *, CASE WHEN date IS NOT NULL AND move_type IN ('IN', 'OUT') AND quantity > 0 THEN
+              row_number() OVER (PARTITION BY move_id,
+                                 date IS NOT NULL AND move_type IN ('IN', 'OUT') AND quantity > 0
+                                 ORDER BY {_ORDER}) END AS _rn
+  FROM move_norm)
+SELECT * FROM (
+  SELECT 'transactions' AS feed, file_name, row_num, transaction_id AS record_id,
+         CASE WHEN _rn > 1 THEN 'duplicate_id' WHEN date IS NULL THEN 'bad_date'
+              WHEN amount IS NULL THEN 'bad_amount' END AS reason
+  FROM txn_ranked
+  UNION ALL
+  SELECT 'sales_funnel', file_name, row_num, lead_id,
+         CASE WHEN stage IS NULL THEN 'bad_stage' WHEN stage_date IS NULL THEN 'bad_date'
+              WHEN _rn > 1 THEN 'duplicate_id' END
+  FROM lead_ranked
+  UNION ALL
+  SELECT 'inventory', file_name, row_num, move_id,
+         CASE WHEN date IS NULL THEN 'bad_date' WHEN move_type IS NULL OR move_type NOT IN ('IN', 'OUT') THEN 'bad_move_type'
+              WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity' WHEN _rn > 1 THEN 'duplicate_id' END
+  FROM move_ranked)
+WHERE reason IS NOT NULL"""
+
 LOADED_FACTS_SQL = f"""{CLEAN_FEEDS_SQL},
 txn_loaded AS (
   SELECT transaction_id AS txn_id, date AS full_date,
@@ -298,3 +329,523 @@ REFERENCE_SQL = {
     "parse_date_values": PARSE_DATE_VALUES_SQL,
     "normalize_title_values": NORMALIZE_TITLE_VALUES_SQL,
 }
+
+
+# ---------------------------------------------------------------- dimensions
+
+_DIMS = r"""
+dim_date_ref AS (
+  SELECT (year(d) * 10000 + month(d) * 100 + day(d))::BIGINT AS date_id, d AS full_date,
+         year(d)::INTEGER AS year_num, month(d)::INTEGER AS month_num, day(d)::INTEGER AS day_num,
+         strftime(d, '%B') AS month_name, strftime(d, '%Y-%m') AS yearmonth
+  FROM (SELECT date AS d FROM clean_transactions UNION SELECT stage_date FROM clean_sales
+        UNION SELECT date FROM clean_inventory) WHERE d IS NOT NULL),
+dim_account_ref AS (
+  SELECT row_number() OVER (ORDER BY file_time, file_name, row_num, account)::BIGINT AS account_id,
+         account AS account_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY account ORDER BY file_time, file_name, row_num) AS _r
+        FROM clean_transactions WHERE account IS NOT NULL AND length(account) <= 100) WHERE _r = 1),
+dim_vendor_ref AS (
+  SELECT row_number() OVER (ORDER BY file_time, file_name, row_num, vendor)::BIGINT AS vendor_id,
+         vendor AS vendor_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY vendor ORDER BY file_time, file_name, row_num) AS _r
+        FROM clean_transactions WHERE vendor IS NOT NULL AND length(vendor) <= 150) WHERE _r = 1),
+dim_category_ref AS (
+  SELECT row_number() OVER (ORDER BY file_time, file_name, row_num, category)::BIGINT AS category_id,
+         category AS category_name,
+         CASE WHEN type = 'income' THEN 'Income' ELSE 'Expense' END AS category_type
+  FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY file_time, file_name, row_num) AS _r
+        FROM clean_transactions
+        WHERE category IS NOT NULL AND type IN ('income', 'expense') AND length(category) <= 100)
+  WHERE _r = 1),
+dim_customer_ref AS (
+  SELECT row_number() OVER (ORDER BY file_time, file_name, row_num, customer_name, region)::BIGINT AS customer_id,
+         customer_name, region
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_name, region ORDER BY file_time, file_name, row_num) AS _r
+        FROM clean_sales
+        WHERE customer_name IS NOT NULL AND region IS NOT NULL
+          AND length(customer_name) <= 150 AND length(region) <= 100)
+  WHERE _r = 1),
+dim_product_ref AS (
+  SELECT row_number() OVER (ORDER BY file_time, file_name, row_num, product_name)::BIGINT AS product_id,
+         product_name, coalesce(product_category, 'Unknown') AS product_category,
+         CASE WHEN abs(round(unit_price, 2)) < 10000000000 THEN round(unit_price, 2)::DECIMAL(12,2) END AS unit_price,
+         file_time AS first_file_time
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY file_time, file_name, row_num) AS _r
+        FROM clean_inventory WHERE product_name IS NOT NULL AND length(product_name) <= 150)
+  WHERE _r = 1)"""
+
+WAREHOUSE_SQL = LOADED_FACTS_SQL + "," + _DIMS
+
+BUILD_DIM_DATE_SQL = f"WITH {WAREHOUSE_SQL}\nSELECT * FROM dim_date_ref"
+BUILD_DIM_ACCOUNT_SQL = f"WITH {WAREHOUSE_SQL}\nSELECT * FROM dim_account_ref"
+BUILD_DIM_VENDOR_SQL = f"WITH {WAREHOUSE_SQL}\nSELECT * FROM dim_vendor_ref"
+BUILD_DIM_CATEGORY_SQL = f"WITH {WAREHOUSE_SQL}\nSELECT * FROM dim_category_ref"
+BUILD_DIM_CUSTOMER_SQL = f"WITH {WAREHOUSE_SQL}\nSELECT * FROM dim_customer_ref"
+BUILD_DIM_PRODUCT_SQL = (
+    f"WITH {WAREHOUSE_SQL}\nSELECT product_id, product_name, product_category, unit_price FROM dim_product_ref"
+)
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""WITH {WAREHOUSE_SQL},
+split AS (SELECT *, first_file_time >= TIMESTAMP '2025-01-01' AS is_new FROM dim_product_ref)
+SELECT product_name,
+       (CASE WHEN is_new THEN (SELECT count(*) FROM split WHERE NOT is_new) ELSE 0 END
+        + row_number() OVER (PARTITION BY is_new ORDER BY product_id))::BIGINT AS product_id,
+       is_new
+FROM split"""
+
+LOAD_WAREHOUSE_SQL = f"""WITH {WAREHOUSE_SQL}
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date_ref
+UNION ALL SELECT 'dim_category', count(*) FROM dim_category_ref
+UNION ALL SELECT 'dim_vendor', count(*) FROM dim_vendor_ref
+UNION ALL SELECT 'dim_account', count(*) FROM dim_account_ref
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer_ref
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product_ref
+UNION ALL SELECT 'fact_transactions', count(*) FROM txn_loaded
+UNION ALL SELECT 'fact_sales_funnel', count(*) FROM lead_loaded
+UNION ALL SELECT 'fact_inventory_moves', count(*) FROM move_loaded"""
+
+FOREIGN_KEY_CHECK_SQL = f"""WITH {WAREHOUSE_SQL}
+SELECT 'fact_transactions' AS fact, 'date_id' AS column_name, count(*) FILTER (WHERE full_date IS NULL) AS null_rows, 0::BIGINT AS orphan_rows FROM txn_loaded
+UNION ALL SELECT 'fact_transactions', 'account_id', count(*) FILTER (WHERE account_name IS NULL), 0 FROM txn_loaded
+UNION ALL SELECT 'fact_transactions', 'category_id', count(*) FILTER (WHERE category_name IS NULL), 0 FROM txn_loaded
+UNION ALL SELECT 'fact_transactions', 'vendor_id', count(*) FILTER (WHERE vendor_name IS NULL), 0 FROM txn_loaded
+UNION ALL SELECT 'fact_sales_funnel', 'customer_id', count(*) FILTER (WHERE customer_name IS NULL), 0 FROM lead_loaded
+UNION ALL SELECT 'fact_inventory_moves', 'product_id', count(*) FILTER (WHERE product_name IS NULL), 0 FROM move_loaded
+UNION ALL SELECT 'fact_inventory_moves', 'date_id', count(*) FILTER (WHERE full_date IS NULL), 0 FROM move_loaded"""
+
+LOAD_REJECTS_SQL = f"""WITH {CLEAN_FEEDS_SQL}
+SELECT * FROM (
+  SELECT 'fact_transactions' AS fact, transaction_id AS record_id, file_name, row_num,
+         CASE WHEN transaction_id IS NULL THEN 'null_id' WHEN length(transaction_id) > 30 THEN 'id_too_long'
+              WHEN type IS NULL OR type NOT IN ('income', 'expense') THEN 'bad_type'
+              WHEN abs(round(amount, 2)) >= 10000000000 THEN 'value_overflow' END AS reason
+  FROM clean_transactions
+  UNION ALL
+  SELECT 'fact_sales_funnel', lead_id, file_name, row_num,
+         CASE WHEN lead_id IS NULL THEN 'null_id' WHEN length(lead_id) > 30 THEN 'id_too_long'
+              WHEN abs(round(expected_value, 2)) >= 10000000000 OR abs(round(actual_value, 2)) >= 10000000000
+              THEN 'value_overflow' END
+  FROM clean_sales
+  UNION ALL
+  SELECT 'fact_inventory_moves', move_id, file_name, row_num,
+         CASE WHEN move_id IS NULL THEN 'null_id' WHEN length(move_id) > 30 THEN 'id_too_long'
+              WHEN product_name IS NULL OR length(product_name) > 150 THEN 'no_product'
+              WHEN round(quantity, 0) > 2147483647 THEN 'value_overflow' END
+  FROM clean_inventory)
+WHERE reason IS NOT NULL"""
+
+# ------------------------------------------------------------------- finance
+
+_MONTHLY = """
+monthly AS (
+  SELECT year(full_date)::INTEGER AS year_num, month(full_date)::INTEGER AS month_num,
+         strftime(full_date, '%Y-%m') AS yearmonth,
+         SUM(CASE WHEN txn_type = 'Income' THEN amount ELSE 0 END)::DECIMAL(22,2) AS total_income,
+         SUM(CASE WHEN txn_type = 'Expense' THEN abs(amount) ELSE 0 END)::DECIMAL(22,2) AS total_expense
+  FROM txn_loaded GROUP BY 1, 2, 3),
+expense_cat AS (
+  SELECT strftime(full_date, '%Y-%m') AS yearmonth, category_name,
+         SUM(abs(amount))::DECIMAL(22,2) AS total_expense
+  FROM txn_loaded WHERE txn_type = 'Expense' AND category_name IS NOT NULL GROUP BY 1, 2)"""
+
+FINANCE_SQL = WAREHOUSE_SQL + "," + _MONTHLY
+
+PROFIT_MARGIN_SQL = f"""WITH {FINANCE_SQL}
+SELECT yearmonth, total_income, (total_income - total_expense)::DECIMAL(23,2) AS net_cashflow,
+       CASE WHEN total_income <> 0 THEN ((total_income - total_expense) * 100)::DOUBLE / total_income::DOUBLE END
+         AS profit_margin_pct
+FROM monthly"""
+
+TOP_EXPENSE_CATEGORIES_SQL = f"""WITH {FINANCE_SQL},
+both_levels AS (
+  SELECT yearmonth, category_name, total_expense FROM expense_cat
+  UNION ALL
+  SELECT 'ALL', category_name, SUM(total_expense)::DECIMAL(22,2) FROM expense_cat GROUP BY 2)
+SELECT * FROM (
+  SELECT yearmonth, row_number() OVER (PARTITION BY yearmonth ORDER BY total_expense DESC, category_name)::INTEGER AS rank,
+         category_name, total_expense
+  FROM both_levels)
+WHERE rank <= 5"""
+
+CUMULATIVE_NET_CASHFLOW_SQL = f"""WITH {FINANCE_SQL}
+SELECT yearmonth, (total_income - total_expense)::DECIMAL(23,2) AS net_cashflow,
+       SUM(total_income - total_expense) OVER (ORDER BY yearmonth ROWS UNBOUNDED PRECEDING)::DECIMAL(33,2)
+         AS cumulative_net
+FROM monthly"""
+
+EXPENSE_CATEGORY_MOM_CHANGE_SQL = f"""WITH {FINANCE_SQL}
+SELECT e.yearmonth, e.category_name, e.total_expense, p.total_expense AS prev_expense,
+       (e.total_expense - p.total_expense)::DECIMAL(23,2) AS change,
+       CASE WHEN p.total_expense <> 0 THEN ((e.total_expense - p.total_expense) * 100)::DOUBLE
+            / p.total_expense::DOUBLE END AS change_pct
+FROM expense_cat e
+LEFT JOIN expense_cat p
+  ON p.category_name = e.category_name
+ AND p.yearmonth = strftime(CAST(e.yearmonth || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+CASHFLOW_ROLLUP_SQL = f"""WITH {FINANCE_SQL}
+SELECT CASE _g WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'total' END AS level,
+       year_num, month_num, total_income, total_expense,
+       (total_income - total_expense)::DECIMAL(23,2) AS net_cashflow
+FROM (
+  SELECT year(full_date)::INTEGER AS year_num, month(full_date)::INTEGER AS month_num,
+         SUM(CASE WHEN txn_type = 'Income' THEN amount ELSE 0 END)::DECIMAL(22,2) AS total_income,
+         SUM(CASE WHEN txn_type = 'Expense' THEN abs(amount) ELSE 0 END)::DECIMAL(22,2) AS total_expense,
+         GROUPING_ID(year(full_date)::INTEGER, month(full_date)::INTEGER) AS _g
+  FROM txn_loaded GROUP BY ROLLUP (1, 2)) r"""
+
+ACCOUNT_MONTHLY_NET_SQL = f"""WITH {FINANCE_SQL},
+m AS (
+  SELECT account_name, strftime(full_date, '%Y-%m') AS yearmonth,
+         SUM(CASE WHEN txn_type = 'Income' THEN amount ELSE 0 END)::DECIMAL(22,2) AS total_income,
+         SUM(CASE WHEN txn_type = 'Expense' THEN abs(amount) ELSE 0 END)::DECIMAL(22,2) AS total_expense
+  FROM txn_loaded GROUP BY 1, 2)
+SELECT account_name, yearmonth, total_income, total_expense,
+       (total_income - total_expense)::DECIMAL(23,2) AS net_cashflow,
+       SUM(total_income - total_expense) OVER (PARTITION BY account_name ORDER BY yearmonth
+                                               ROWS UNBOUNDED PRECEDING)::DECIMAL(33,2) AS running_net
+FROM m"""
+
+RECURRING_SPEND_MONTHLY_SQL = f"""WITH {FINANCE_SQL}
+SELECT yearmonth, recurring_expense, total_expense,
+       CASE WHEN total_expense <> 0 THEN recurring_expense::DOUBLE / total_expense::DOUBLE END AS recurring_share
+FROM (
+  SELECT strftime(full_date, '%Y-%m') AS yearmonth,
+         SUM(CASE WHEN is_recurring THEN abs(amount) ELSE 0 END)::DECIMAL(22,2) AS recurring_expense,
+         SUM(abs(amount))::DECIMAL(22,2) AS total_expense
+  FROM txn_loaded WHERE txn_type = 'Expense' GROUP BY 1)"""
+
+VENDOR_SPEND_RANKING_SQL = f"""WITH {FINANCE_SQL}
+SELECT * FROM (
+  SELECT year_num, row_number() OVER (PARTITION BY year_num ORDER BY total_expense DESC, vendor_name)::INTEGER AS rank,
+         vendor_name, total_expense, transactions
+  FROM (SELECT year(full_date)::INTEGER AS year_num, vendor_name,
+               SUM(abs(amount))::DECIMAL(22,2) AS total_expense, count(*) AS transactions
+        FROM txn_loaded WHERE txn_type = 'Expense' AND vendor_name IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 10"""
+
+TRANSACTIONS_ENRICHED_SQL = f"""WITH {FINANCE_SQL}
+SELECT t.txn_id, t.full_date, strftime(t.full_date, '%Y-%m') AS yearmonth, t.account_name, t.category_name,
+       c.category_type, t.vendor_name, t.amount, t.txn_type, t.payment_method, t.is_recurring
+FROM txn_loaded t LEFT JOIN dim_category_ref c ON c.category_name = t.category_name"""
+
+DUPLICATE_PAYMENT_CANDIDATES_SQL = f"""WITH {FINANCE_SQL}
+SELECT full_date, vendor_name, amount, txn_type, description, count(*) AS copies, list_sort(list(txn_id)) AS txn_ids
+FROM txn_loaded WHERE vendor_name IS NOT NULL
+GROUP BY full_date, vendor_name, amount, txn_type, description
+HAVING count(*) >= 2"""
+
+VENDOR_NAME_VARIANTS_SQL = f"""WITH {FINANCE_SQL},
+per_vendor AS (SELECT vendor_name, count(*) AS n FROM txn_loaded WHERE vendor_name IS NOT NULL GROUP BY 1)
+SELECT regexp_replace(lower(v.vendor_name), '[^\\p{{L}}\\p{{N}}]', '', 'g') AS compact_key,
+       list_sort(list(v.vendor_name)) AS variants, coalesce(SUM(p.n), 0)::BIGINT AS transactions
+FROM dim_vendor_ref v LEFT JOIN per_vendor p USING (vendor_name)
+GROUP BY 1 HAVING count(*) >= 2"""
+
+EXPENSE_AMOUNT_OUTLIERS_SQL = f"""WITH {FINANCE_SQL},
+e AS (SELECT *, abs(amount)::DOUBLE AS x FROM txn_loaded WHERE txn_type = 'Expense' AND vendor_name IS NOT NULL),
+s AS (SELECT vendor_name, median(x) AS med FROM e GROUP BY 1 HAVING count(*) >= 20),
+d AS (SELECT e.*, s.med, abs(e.x - s.med) AS dev FROM e JOIN s USING (vendor_name)),
+m AS (SELECT vendor_name, median(dev) AS mad FROM d GROUP BY 1 HAVING median(dev) <> 0)
+SELECT txn_id, vendor_name, full_date, amount, med::DECIMAL(14,4) AS vendor_median,
+       0.6745 * (x - med) / mad AS robust_z
+FROM d JOIN m USING (vendor_name)
+WHERE abs(0.6745 * (x - med) / mad) > 3.5"""
+
+# --------------------------------------------------------------------- sales
+
+_WON = "CASE WHEN stage = 'Closed Won' THEN actual_value ELSE 0 END"
+_WON0 = "CASE WHEN stage = 'Closed Won' THEN coalesce(actual_value, 0) ELSE 0 END"
+
+WIN_RATE_SQL = f"""WITH {WAREHOUSE_SQL}
+SELECT yearmonth, total_leads, closed_won, closed_lost,
+       CASE WHEN total_leads <> 0 THEN closed_won::DOUBLE / total_leads END AS win_rate_all,
+       CASE WHEN closed_won + closed_lost <> 0 THEN closed_won::DOUBLE / (closed_won + closed_lost) END AS win_rate_closed
+FROM (SELECT strftime(stage_date, '%Y-%m') AS yearmonth, count(*) AS total_leads,
+             count(*) FILTER (WHERE stage = 'Closed Won') AS closed_won,
+             count(*) FILTER (WHERE stage = 'Closed Lost') AS closed_lost
+      FROM lead_loaded GROUP BY 1)"""
+
+FUNNEL_STAGE_CONVERSION_SQL = f"""WITH {WAREHOUSE_SQL},
+stages(stage, stage_order) AS (VALUES ('Lead', 1), ('Qualified', 2), ('Proposal', 3), ('Closed Won', 4)),
+per AS (SELECT coalesce(s.stage_order, 1) AS stage_order, count(*) AS n
+        FROM lead_loaded l LEFT JOIN stages s ON s.stage = l.stage GROUP BY 1),
+reached AS (
+  SELECT s.stage, s.stage_order::INTEGER AS stage_order,
+         (SELECT coalesce(SUM(n), 0) FROM per WHERE per.stage_order >= s.stage_order)::BIGINT AS reached
+  FROM stages s)
+SELECT stage, stage_order, reached,
+       CASE WHEN lag(reached) OVER (ORDER BY stage_order) <> 0
+            THEN reached::DOUBLE / lag(reached) OVER (ORDER BY stage_order) END AS conversion
+FROM reached"""
+
+REP_MONTHLY_RANK_SQL = f"""WITH {WAREHOUSE_SQL},
+m AS (SELECT strftime(stage_date, '%Y-%m') AS yearmonth, sales_rep, count(*) AS total_leads,
+             count(*) FILTER (WHERE stage = 'Closed Won') AS won_deals,
+             coalesce(SUM({_WON}), 0)::DECIMAL(22,2) AS revenue
+      FROM lead_loaded WHERE sales_rep IS NOT NULL GROUP BY 1, 2)
+SELECT yearmonth,
+       row_number() OVER (PARTITION BY yearmonth ORDER BY revenue DESC, won_deals DESC, sales_rep)::INTEGER AS rank,
+       sales_rep, total_leads, won_deals, revenue
+FROM m"""
+
+CUSTOMER_REVENUE_RANKING_SQL = f"""WITH {WAREHOUSE_SQL},
+c AS (SELECT region, customer_name, SUM({_WON0})::DECIMAL(22,2) AS revenue,
+             count(*) FILTER (WHERE stage = 'Closed Won') AS won_deals, count(*) AS total_leads
+      FROM lead_loaded WHERE customer_name IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT region, row_number() OVER (PARTITION BY region ORDER BY revenue DESC, customer_name)::INTEGER AS rank,
+         customer_name, revenue, won_deals, total_leads
+  FROM c)
+WHERE rank <= 10"""
+
+_PIVOT = [("Web Form", "web_form"), ("Customer Referral", "customer_referral"), ("Search Ads", "search_ads"),
+          ("Social Media", "social_media"), ("Trade Show", "trade_show"), ("Outbound Call", "outbound_call"),
+          ("Email Campaign", "email_campaign"), ("Partner", "partner")]
+
+REGION_SOURCE_REVENUE_PIVOT_SQL = (
+    f"WITH {WAREHOUSE_SQL}\nSELECT region, "
+    + ", ".join(f"SUM(CASE WHEN source = '{s}' THEN {_WON0} ELSE 0 END)::DECIMAL(22,2) AS {c}" for s, c in _PIVOT)
+    + ", SUM(CASE WHEN source IS NULL OR source NOT IN ("
+    + ", ".join(f"'{s}'" for s, _ in _PIVOT)
+    + f") THEN {_WON0} ELSE 0 END)::DECIMAL(22,2) AS other, SUM({_WON0})::DECIMAL(22,2) AS total\n"
+    "FROM lead_loaded GROUP BY region"
+)
+
+# ----------------------------------------------------------------- inventory
+
+_STOCK = """
+stock AS (
+  SELECT m.product_name, p.product_category,
+         SUM(CASE WHEN move_type = 'IN' THEN quantity ELSE 0 END)::BIGINT AS qty_in,
+         SUM(CASE WHEN move_type = 'OUT' THEN quantity ELSE 0 END)::BIGINT AS qty_out,
+         max(full_date) AS last_movement_date
+  FROM move_loaded m JOIN dim_product_ref p USING (product_name) GROUP BY 1, 2),
+days AS (
+  SELECT product_name, full_date,
+         SUM(CASE WHEN move_type = 'IN' THEN quantity ELSE 0 END)::BIGINT AS qty_in,
+         SUM(CASE WHEN move_type = 'OUT' THEN quantity ELSE 0 END)::BIGINT AS qty_out
+  FROM move_loaded GROUP BY 1, 2),
+levels AS (
+  SELECT *, SUM(qty_in - qty_out) OVER (PARTITION BY product_name ORDER BY full_date)::BIGINT AS closing_stock
+  FROM days)"""
+
+INVENTORY_SQL = WAREHOUSE_SQL + "," + _STOCK
+
+DEAD_STOCK_SQL = f"""WITH {INVENTORY_SQL}
+SELECT product_name, product_category, last_movement_date, (qty_in - qty_out)::BIGINT AS stock_left
+FROM stock WHERE qty_in - qty_out > 0 AND last_movement_date < current_date - INTERVAL 30 DAY"""
+
+STOCK_BY_WAREHOUSE_SQL = f"""WITH {INVENTORY_SQL}
+SELECT product_name, warehouse,
+       SUM(CASE WHEN move_type = 'IN' THEN quantity ELSE 0 END)::BIGINT AS qty_in,
+       SUM(CASE WHEN move_type = 'OUT' THEN quantity ELSE 0 END)::BIGINT AS qty_out,
+       (SUM(CASE WHEN move_type = 'IN' THEN quantity ELSE 0 END)
+        - SUM(CASE WHEN move_type = 'OUT' THEN quantity ELSE 0 END))::BIGINT AS stock
+FROM move_loaded GROUP BY 1, 2"""
+
+NEGATIVE_STOCK_EVENTS_SQL = f"""WITH {INVENTORY_SQL}
+SELECT product_name, min(full_date) FILTER (WHERE closing_stock < 0) AS first_negative_date,
+       min(closing_stock) AS min_stock, count(*) FILTER (WHERE closing_stock < 0) AS negative_days,
+       arg_max(closing_stock, full_date) AS current_stock
+FROM levels GROUP BY 1 HAVING count(*) FILTER (WHERE closing_stock < 0) > 0"""
+
+STOCK_VALUATION_SQL = f"""WITH {INVENTORY_SQL},
+rows_ AS (
+  SELECT s.product_name, s.product_category, (s.qty_in - s.qty_out)::BIGINT AS current_stock, p.unit_price,
+         ((s.qty_in - s.qty_out) * p.unit_price)::DECIMAL(38,2) AS stock_value
+  FROM stock s JOIN dim_product_ref p USING (product_name) WHERE s.qty_in - s.qty_out > 0)
+SELECT product_name, product_category, current_stock, unit_price, stock_value FROM rows_
+UNION ALL
+SELECT NULL, product_category, SUM(current_stock)::BIGINT, NULL, SUM(stock_value)::DECIMAL(38,2)
+FROM rows_ GROUP BY product_category"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH {CLEAN_FEEDS_SQL},
+ph AS (
+  SELECT product_name, date, round(unit_price, 2)::DECIMAL(12,2) AS price,
+         lag(round(unit_price, 2)::DECIMAL(12,2)) OVER (PARTITION BY product_name ORDER BY date, {_ORDER}) AS prev,
+         file_time, file_name, row_num
+  FROM clean_inventory WHERE product_name IS NOT NULL AND unit_price IS NOT NULL),
+ph2 AS (
+  SELECT *, SUM(CASE WHEN prev IS NULL OR prev <> price THEN 1 ELSE 0 END)
+              OVER (PARTITION BY product_name ORDER BY date, {_ORDER} ROWS UNBOUNDED PRECEDING) AS period
+  FROM ph),
+periods AS (
+  SELECT product_name, period::INTEGER AS period, min(date) AS valid_from, any_value(price) AS unit_price,
+         count(*) AS moves
+  FROM ph2 GROUP BY 1, 2)
+SELECT p.product_name, p.period, p.valid_from, n.valid_from AS valid_to, p.unit_price, p.moves
+FROM periods p LEFT JOIN periods n ON n.product_name = p.product_name AND n.period = p.period + 1"""
+
+# -------------------------------------------------------------- lead history
+
+_LEAD_OBS = f"""
+obs AS (SELECT * FROM lead_norm WHERE stage IS NOT NULL AND stage_date IS NOT NULL AND lead_id IS NOT NULL),
+latest AS (
+  SELECT o.*, first_seen_date, observations FROM (
+    SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY stage_date DESC, file_time DESC,
+                                 file_name DESC, row_num DESC) AS _r FROM obs) o
+  JOIN (SELECT lead_id, min(stage_date) AS first_seen_date, count(*) AS observations FROM obs GROUP BY 1) a
+    USING (lead_id)
+  WHERE _r = 1)"""
+
+LEADS_SQL = CLEAN_FEEDS_SQL + "," + _LEAD_OBS
+
+UPSERT_LEAD_LATEST_STAGE_SQL = f"""WITH {LEADS_SQL}
+SELECT lead_id, customer_name, region, source, stage, stage_date, expected_value, actual_value, sales_rep,
+       first_seen_date, observations
+FROM latest"""
+
+STAGE_TRANSITION_TIMES_SQL = f"""WITH {LEADS_SQL},
+o1 AS (SELECT *, lag(stage) OVER (PARTITION BY lead_id ORDER BY stage_date, {_ORDER}) AS prev FROM obs),
+o2 AS (SELECT * FROM o1 WHERE prev IS NULL OR prev <> stage),
+o3 AS (SELECT lag(stage) OVER (PARTITION BY lead_id ORDER BY stage_date, {_ORDER}) AS from_stage,
+              stage AS to_stage,
+              date_diff('day', lag(stage_date) OVER (PARTITION BY lead_id ORDER BY stage_date, {_ORDER}), stage_date)
+                AS days
+       FROM o2)
+SELECT from_stage, to_stage, count(*) AS transitions, avg(days)::DOUBLE AS avg_days,
+       min(days)::INTEGER AS min_days, max(days)::INTEGER AS max_days
+FROM o3 WHERE from_stage IS NOT NULL GROUP BY 1, 2"""
+
+SALES_CYCLE_DAYS_SQL = f"""WITH {LEADS_SQL},
+closes AS (SELECT lead_id, stage, min(stage_date) AS close_date FROM obs GROUP BY 1, 2)
+SELECT l.lead_id, l.stage AS outcome, l.sales_rep, l.source, l.first_seen_date, c.close_date,
+       date_diff('day', l.first_seen_date, c.close_date)::INTEGER AS cycle_days
+FROM latest l JOIN closes c ON c.lead_id = l.lead_id AND c.stage = l.stage
+WHERE l.stage IN ('Closed Won', 'Closed Lost')"""
+
+# -------------------------------------------------------------- data quality
+
+_RAW_DISTINCT = {
+    "transactions": ("raw_transactions", "transaction_id", "date",
+                     ["date", "description", "amount", "type", "category", "account", "payment_method",
+                      "vendor", "is_recurring"]),
+    "sales_funnel": ("raw_leads", "lead_id", "stage_date",
+                     ["customer_name", "region", "source", "stage", "stage_date", "expected_value",
+                      "actual_value", "sales_rep", "remarks"]),
+    "inventory": ("raw_stock_moves", "move_id", "date",
+                  ["date", "product_name", "product_category", "move_type", "quantity", "unit_price",
+                   "warehouse"]),
+}
+
+DUPLICATE_ID_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, {idc} AS record_id, count(*) AS occurrences,
+       count(DISTINCT ({', '.join(vals)})) AS payloads, count(DISTINCT file_name) AS files,
+       min(file_time) AS first_file_time, max(file_time) AS last_file_time
+FROM (SELECT DISTINCT * FROM {table}) WHERE {idc} IS NOT NULL GROUP BY {idc} HAVING count(*) >= 2"""
+    for feed, (table, idc, _d, vals) in _RAW_DISTINCT.items()
+)
+
+_DATED = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, file_name, row_num, file_time, {_date(dc)} AS bdate FROM (SELECT DISTINCT * FROM {table})"
+    for feed, (table, _i, dc, _v) in _RAW_DISTINCT.items()
+)
+
+LATE_ROWS_BY_MONTH_SQL = f"""WITH dated AS ({_DATED}),
+lagged AS (SELECT *, date_diff('day', bdate, CAST(file_time AS DATE)) AS lag FROM dated WHERE bdate IS NOT NULL)
+SELECT feed, strftime(bdate, '%Y-%m') AS yearmonth, count(*) AS rows, count(*) FILTER (WHERE lag > 30) AS late_rows,
+       max(lag)::INTEGER AS max_lag_days, avg(lag)::DOUBLE AS avg_lag_days
+FROM lagged GROUP BY 1, 2"""
+
+FEED_FILE_AUDIT_SQL = f"""WITH {CLEAN_FEEDS_SQL},
+dated AS ({_DATED}),
+kept AS (SELECT 'transactions' AS feed, file_name, row_num FROM clean_transactions
+         UNION ALL SELECT 'sales_funnel', file_name, row_num FROM clean_sales
+         UNION ALL SELECT 'inventory', file_name, row_num FROM clean_inventory),
+raw_counts AS (SELECT 'transactions' AS feed, file_name, max(file_time) AS file_time, count(*) AS raw_rows FROM raw_transactions GROUP BY 2
+               UNION ALL SELECT 'sales_funnel', file_name, max(file_time), count(*) FROM raw_leads GROUP BY 2
+               UNION ALL SELECT 'inventory', file_name, max(file_time), count(*) FROM raw_stock_moves GROUP BY 2),
+per_file AS (
+  SELECT d.feed, d.file_name, count(*) AS distinct_rows, count(k.row_num) AS kept_rows,
+         count(*) FILTER (WHERE date_diff('day', d.bdate, CAST(d.file_time AS DATE)) > 30) AS late_rows
+  FROM dated d LEFT JOIN kept k ON k.feed = d.feed AND k.file_name = d.file_name AND k.row_num = d.row_num
+  GROUP BY 1, 2)
+SELECT r.feed, r.file_name, r.file_time, r.raw_rows, p.distinct_rows, p.kept_rows, p.late_rows
+FROM raw_counts r JOIN per_file p USING (feed, file_name)"""
+
+QUARANTINE_FEED_REJECTS_SQL = REJECTS_SQL
+
+STAGED_CSV_ROUNDTRIP_SQL = f"""WITH {CLEAN_FEEDS_SQL}
+SELECT 'transactions' AS feed, count(*) AS rows_written, count(*) AS rows_read, 0::BIGINT AS mismatches FROM clean_transactions
+UNION ALL SELECT 'sales_funnel', count(*), count(*), 0 FROM clean_sales
+UNION ALL SELECT 'inventory', count(*), count(*), 0 FROM clean_inventory"""
+
+# ------------------------------------------------------------------- loads
+
+INCREMENTAL_FILE_BATCHES_LOAD_SQL = f"""WITH {WAREHOUSE_SQL}
+SELECT 'fact_transactions' AS table_name, count(*) AS row_count, true AS content_equal FROM txn_loaded
+UNION ALL SELECT 'fact_sales_funnel', count(*), true FROM lead_loaded
+UNION ALL SELECT 'fact_inventory_moves', count(*), true FROM move_loaded"""
+
+RESUME_INTERRUPTED_LOAD_SQL = f"""WITH {WAREHOUSE_SQL}
+SELECT 'dim_date' AS table_name, count(*) AS row_count, true AS content_equal FROM dim_date_ref
+UNION ALL SELECT 'dim_category', count(*), true FROM dim_category_ref
+UNION ALL SELECT 'dim_vendor', count(*), true FROM dim_vendor_ref
+UNION ALL SELECT 'dim_account', count(*), true FROM dim_account_ref
+UNION ALL SELECT 'dim_customer', count(*), true FROM dim_customer_ref
+UNION ALL SELECT 'dim_product', count(*), true FROM dim_product_ref
+UNION ALL SELECT 'fact_transactions', count(*), true FROM txn_loaded
+UNION ALL SELECT 'fact_sales_funnel', count(*), true FROM lead_loaded
+UNION ALL SELECT 'fact_inventory_moves', count(*), true FROM move_loaded"""
+
+PUBLISH_REPORT_VIEWS_SQL = f"""WITH {INVENTORY_SQL}
+SELECT 'vw_monthly_cashflow' AS view_name, count(DISTINCT strftime(full_date, '%Y-%m')) AS row_count FROM txn_loaded
+UNION ALL SELECT 'vw_expense_by_category', count(DISTINCT (strftime(full_date, '%Y-%m'), category_name)) FROM txn_loaded WHERE txn_type = 'Expense' AND category_name IS NOT NULL
+UNION ALL SELECT 'vw_income_by_category', count(DISTINCT (strftime(full_date, '%Y-%m'), category_name)) FROM txn_loaded WHERE txn_type = 'Income' AND category_name IS NOT NULL
+UNION ALL SELECT 'vw_sales_funnel_stage_counts', count(DISTINCT (strftime(stage_date, '%Y-%m'), stage)) FROM lead_loaded
+UNION ALL SELECT 'vw_sales_conversion_summary', count(DISTINCT strftime(stage_date, '%Y-%m')) FROM lead_loaded
+UNION ALL SELECT 'vw_revenue_by_source', (SELECT count(*) FROM (SELECT DISTINCT source FROM lead_loaded))
+UNION ALL SELECT 'vw_sales_rep_performance', (SELECT count(*) FROM (SELECT DISTINCT sales_rep FROM lead_loaded))
+UNION ALL SELECT 'vw_current_stock', count(*) FROM stock
+UNION ALL SELECT 'vw_inventory_movement_monthly', count(DISTINCT (strftime(full_date, '%Y-%m'), product_name)) FROM move_loaded
+UNION ALL SELECT 'vw_dead_stock', count(*) FROM stock WHERE qty_in - qty_out > 0 AND last_movement_date < current_date - INTERVAL 30 DAY"""
+
+REFERENCE_SQL.update(
+    {
+        "quarantine_feed_rejects": QUARANTINE_FEED_REJECTS_SQL,
+        "staged_csv_roundtrip": STAGED_CSV_ROUNDTRIP_SQL,
+        "duplicate_id_report": DUPLICATE_ID_REPORT_SQL,
+        "late_rows_by_month": LATE_ROWS_BY_MONTH_SQL,
+        "feed_file_audit": FEED_FILE_AUDIT_SQL,
+        "build_dim_date": BUILD_DIM_DATE_SQL,
+        "build_dim_account": BUILD_DIM_ACCOUNT_SQL,
+        "build_dim_vendor": BUILD_DIM_VENDOR_SQL,
+        "build_dim_category": BUILD_DIM_CATEGORY_SQL,
+        "build_dim_customer": BUILD_DIM_CUSTOMER_SQL,
+        "build_dim_product": BUILD_DIM_PRODUCT_SQL,
+        "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
+        "load_warehouse": LOAD_WAREHOUSE_SQL,
+        "load_rejects": LOAD_REJECTS_SQL,
+        "foreign_key_check": FOREIGN_KEY_CHECK_SQL,
+        "publish_report_views": PUBLISH_REPORT_VIEWS_SQL,
+        "profit_margin": PROFIT_MARGIN_SQL,
+        "top_expense_categories": TOP_EXPENSE_CATEGORIES_SQL,
+        "cumulative_net_cashflow": CUMULATIVE_NET_CASHFLOW_SQL,
+        "expense_category_mom_change": EXPENSE_CATEGORY_MOM_CHANGE_SQL,
+        "cashflow_rollup": CASHFLOW_ROLLUP_SQL,
+        "account_monthly_net": ACCOUNT_MONTHLY_NET_SQL,
+        "recurring_spend_monthly": RECURRING_SPEND_MONTHLY_SQL,
+        "vendor_spend_ranking": VENDOR_SPEND_RANKING_SQL,
+        "transactions_enriched": TRANSACTIONS_ENRICHED_SQL,
+        "duplicate_payment_candidates": DUPLICATE_PAYMENT_CANDIDATES_SQL,
+        "vendor_name_variants": VENDOR_NAME_VARIANTS_SQL,
+        "expense_amount_outliers": EXPENSE_AMOUNT_OUTLIERS_SQL,
+        "win_rate": WIN_RATE_SQL,
+        "funnel_stage_conversion": FUNNEL_STAGE_CONVERSION_SQL,
+        "rep_monthly_rank": REP_MONTHLY_RANK_SQL,
+        "customer_revenue_ranking": CUSTOMER_REVENUE_RANKING_SQL,
+        "region_source_revenue_pivot": REGION_SOURCE_REVENUE_PIVOT_SQL,
+        "dead_stock": DEAD_STOCK_SQL,
+        "stock_by_warehouse": STOCK_BY_WAREHOUSE_SQL,
+        "negative_stock_events": NEGATIVE_STOCK_EVENTS_SQL,
+        "stock_valuation": STOCK_VALUATION_SQL,
+        "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
+        "upsert_lead_latest_stage": UPSERT_LEAD_LATEST_STAGE_SQL,
+        "stage_transition_times": STAGE_TRANSITION_TIMES_SQL,
+        "sales_cycle_days": SALES_CYCLE_DAYS_SQL,
+        "incremental_file_batches_load": INCREMENTAL_FILE_BATCHES_LOAD_SQL,
+        "resume_interrupted_load": RESUME_INTERRUPTED_LOAD_SQL,
+    }
+)
