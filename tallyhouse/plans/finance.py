@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.medians import group_medians
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -281,21 +283,29 @@ def vendor_name_variants(t: Tables) -> DataFrame:
 
 
 def expense_amount_outliers(t: Tables, min_rows: int = 20, threshold: float = 3.5) -> DataFrame:
-    """Expenses far from their vendor's median, by robust z-score (median and MAD)."""
+    """Expenses far from their vendor's median, by robust z-score (median and MAD).
+
+    Both medians are exact and positional (``operators.medians``), so a vendor
+    with a very large share of the rows is spread over many tasks.
+    """
     e = (
         transactions_loaded(t)
         .filter((F.col("txn_type") == "Expense") & F.col("vendor_name").isNotNull())
         .withColumn("_x", F.abs("amount"))
     )
     stats = (
-        e.groupBy("vendor_name")
-        .agg(F.count(F.lit(1)).alias("_n"), F.median("_x").alias("_med"))
-        .filter(F.col("_n") >= min_rows)
+        group_medians(e, "vendor_name", "_x")
+        .filter(F.col("n") >= min_rows)
+        .select("vendor_name", F.col("median").alias("_med"))
     )
     dev = e.join(stats, "vendor_name").withColumn(
         "_dev", F.abs(F.col("_x").cast("double") - F.col("_med"))
     )
-    mad = dev.groupBy("vendor_name").agg(F.median("_dev").alias("_mad")).filter(F.col("_mad") != 0)
+    mad = (
+        group_medians(dev, "vendor_name", "_dev")
+        .filter(F.col("median") != 0)
+        .select("vendor_name", F.col("median").alias("_mad"))
+    )
     z = dev.join(mad, "vendor_name").withColumn(
         "robust_z", F.lit(0.6745) * (F.col("_x").cast("double") - F.col("_med")) / F.col("_mad")
     )
