@@ -62,3 +62,35 @@ def with_previous(
     return joined.withColumn(out, F.coalesce("_local_prev", "_carry")).drop(
         "_local_prev", "_carry_part", "_carry_key", "_carry"
     )
+
+
+def with_running_total(
+    ranked: DataFrame, key: str, order_cols: Sequence[str], col: str, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``col`` over the key's rows up to and including this one.
+
+    Sums run inside each (partition, key) run of ``range_ranked`` output; each
+    run adds the totals of the key's earlier runs, from a table with one row
+    per (partition, key).
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    run = (
+        Window.partitionBy("_part", key)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = ranked.withColumn("_local_sum", F.sum(col).over(run))
+    totals = ranked.groupBy("_part", key).agg(F.sum(col).alias("_run_total"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_part").alias("_off_part"),
+        F.col(key).alias("_off_key"),
+        F.coalesce(F.sum("_run_total").over(earlier), F.lit(0)).alias("_off"),
+    )
+    joined = local.join(
+        offsets,
+        (F.col("_part") == F.col("_off_part")) & F.col(key).eqNullSafe(F.col("_off_key")),
+    )
+    return joined.withColumn(out, F.col("_off") + F.col("_local_sum")).drop(
+        "_local_sum", "_off_part", "_off_key", "_off"
+    )

@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sequences import range_ranked, with_previous, with_running_total
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -216,8 +218,9 @@ def price_periods(clean_moves: DataFrame) -> DataFrame:
 
     A period starts at a product's first priced row and whenever the price
     differs from the previous row's (rows ordered by date, then file order).
-    "Previous row" is found in two levels, inside a product-day and across
-    days, so a product with very many moves never lands in one task.
+    The previous row and the running period number are found across range
+    partitions (``operators.sequences``), so a product with very many moves
+    is spread over several tasks.
     """
     rows = clean_moves.filter(
         F.col("product_name").isNotNull() & F.col("unit_price").isNotNull()
@@ -229,33 +232,14 @@ def price_periods(clean_moves: DataFrame) -> DataFrame:
         "file_name",
         "row_num",
     )
-    order = ["file_time", "file_name", "row_num"]
-    day = Window.partitionBy("product_name", "full_date").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag("price").over(day)).withColumn("_rn", F.row_number().over(day))
-    key = F.struct(*order)
-    blocks = rows.groupBy("product_name", "full_date").agg(
-        F.min_by("price", key).alias("_first"),
-        F.max_by("price", key).alias("_last"),
-        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("price"))).alias("_inner"),
-    )
-    by_day = Window.partitionBy("product_name").orderBy("full_date")
-    blocks = blocks.withColumn("_prev_last", F.lag("_last").over(by_day))
-    blocks = blocks.withColumn(
-        "_opens", F.col("_prev_last").isNull() | (F.col("_first") != F.col("_prev_last"))
-    ).withColumn("_changes", F.col("_inner") + F.col("_opens").cast("int"))
-    upto = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_changes").over(upto), F.lit(0)))
-    flagged = rows.join(
-        blocks.select("product_name", "full_date", "_opens", "_offset"), ["product_name", "full_date"]
-    ).withColumn(
-        "_flag",
-        (
-            ((F.col("_rn") == 1) & F.col("_opens"))
-            | (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("price")))
-        ).cast("int"),
-    )
-    running = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = flagged.withColumn("period", (F.col("_offset") + F.sum("_flag").over(running)).cast("int"))
+    order = ["full_date", "file_time", "file_name", "row_num"]
+    ranked = range_ranked(rows, "product_name", order)
+    flagged = with_previous(ranked, "product_name", order, ["price"]).withColumn(
+        "_flag", (F.col("_prev").isNull() | (F.col("_prev.price") != F.col("price"))).cast("int")
+    )
+    flagged = with_running_total(flagged, "product_name", order, "_flag", "period").withColumn(
+        "period", F.col("period").cast("int")
+    )
     periods = flagged.groupBy("product_name", "period").agg(
         F.min("full_date").alias("valid_from"),
         F.first("price").alias("unit_price"),

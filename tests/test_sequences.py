@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import range_ranked, with_previous
+from tallyhouse.operators.sequences import range_ranked, with_previous, with_running_total
 
 
 def _brute_previous(rows):
@@ -46,3 +46,22 @@ def test_previous_after_filter_skips_removed_rows(spark):
     )
     ts = [t for t in range(600) if t % 3 != 1]
     assert got == list(zip(ts, [None] + ts[:-1]))
+
+
+def test_running_total_matches_brute_force(spark):
+    rnd = random.Random(5)
+    # a hot key over every partition, a one-row key and a null key
+    rows = [("hot", t, rnd.randint(0, 3)) for t in range(1500)]
+    rows += [("solo", 1, 7), (None, 1, 2), (None, 4, 5)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
+    got = {
+        (r["k"], r["t"]): r["total"]
+        for r in with_running_total(range_ranked(df, "k", ["t"]), "k", ["t"], "v", "total").collect()
+    }
+    want = {}
+    for k in {r[0] for r in rows}:
+        acc = 0
+        for _, t, v in sorted(r for r in rows if r[0] == k):
+            acc += v
+            want[(k, t)] = acc
+    assert got == want
