@@ -67,11 +67,18 @@ def with_previous(
 def with_running_total(
     ranked: DataFrame, key: str, order_cols: Sequence[str], col: str, out: str
 ) -> DataFrame:
-    """Add ``out``: the sum of ``col`` over the key's rows up to and including this one.
+    """Add ``out``: the sum of ``col`` over the key's rows up to and including this one."""
+    return with_running_totals(ranked, key, order_cols, {col: out})
+
+
+def with_running_totals(
+    ranked: DataFrame, key: str, order_cols: Sequence[str], sums: dict[str, str]
+) -> DataFrame:
+    """Add, for each ``col: out`` in ``sums``, the running sum of ``col`` within the key.
 
     Sums run inside each (partition, key) run of ``range_ranked`` output; each
     run adds the totals of the key's earlier runs, from a table with one row
-    per (partition, key).
+    per (partition, key). All sums share one offset table and one join.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     run = (
@@ -79,18 +86,30 @@ def with_running_total(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranked.withColumn("_local_sum", F.sum(col).over(run))
-    totals = ranked.groupBy("_part", key).agg(F.sum(col).alias("_run_total"))
+    local = ranked
+    for i, col in enumerate(sums):
+        local = local.withColumn(f"_local_sum{i}", F.sum(col).over(run))
+    totals = ranked.groupBy("_part", key).agg(
+        *[F.sum(col).alias(f"_run_total{i}") for i, col in enumerate(sums)]
+    )
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         F.col("_part").alias("_off_part"),
         F.col(key).alias("_off_key"),
-        F.coalesce(F.sum("_run_total").over(earlier), F.lit(0)).alias("_off"),
+        *[
+            F.coalesce(F.sum(f"_run_total{i}").over(earlier), F.lit(0)).alias(f"_off{i}")
+            for i in range(len(sums))
+        ],
     )
     joined = local.join(
         offsets,
         (F.col("_part") == F.col("_off_part")) & F.col(key).eqNullSafe(F.col("_off_key")),
     )
-    return joined.withColumn(out, F.col("_off") + F.col("_local_sum")).drop(
-        "_local_sum", "_off_part", "_off_key", "_off"
+    for i, out in enumerate(sums.values()):
+        joined = joined.withColumn(out, F.col(f"_off{i}") + F.col(f"_local_sum{i}"))
+    return joined.drop(
+        "_off_part",
+        "_off_key",
+        *[f"_local_sum{i}" for i in range(len(sums))],
+        *[f"_off{i}" for i in range(len(sums))],
     )

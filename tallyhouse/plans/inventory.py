@@ -14,7 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import range_ranked, with_previous, with_running_total
+from tallyhouse.operators.sequences import (
+    range_ranked,
+    with_previous,
+    with_running_total,
+    with_running_totals,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -146,10 +151,10 @@ def fifo_cost_of_goods(t: Tables) -> DataFrame:
     received so far, the units issued while no lot had stock add up to
     U = max(0, largest prefix of x), and the issues that did find stock
     consume exactly the first M = issued - U received units, in lot order.
-    So the cost is an overlap of each lot's unit interval with (0, M], and
-    the running sums come from two levels: within a product-day (ordered by
-    move id) and across days (one row per product and day). No task ever
-    holds more than one product-day of moves.
+    So the cost is an overlap of each lot's unit interval with (0, M]. The
+    running sums of x and of received units come from range partitions
+    (``operators.sequences``), so a product with a large share of all moves
+    is spread over several tasks.
     """
     m = moves_loaded(t).select(
         "product_name",
@@ -162,32 +167,17 @@ def fifo_cost_of_goods(t: Tables) -> DataFrame:
     m = m.withColumn("_x", F.when(F.col("is_in"), -F.col("q")).otherwise(F.col("q"))).withColumn(
         "_in", F.when(F.col("is_in"), F.col("q")).otherwise(F.lit(0))
     )
-    in_day = (
-        Window.partitionBy("product_name", "full_date")
-        .orderBy("move_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    m = m.withColumn("_rx", F.sum("_x").over(in_day)).withColumn("_rin", F.sum("_in").over(in_day))
-    days = m.groupBy("product_name", "full_date").agg(
-        F.sum("_x").alias("_sx"), F.max("_rx").alias("_px"), F.sum("_in").alias("_sin")
-    )
-    before = (
-        Window.partitionBy("product_name")
-        .orderBy("full_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    days = days.withColumn("_cx", F.coalesce(F.sum("_sx").over(before), F.lit(0))).withColumn(
-        "_cin", F.coalesce(F.sum("_sin").over(before), F.lit(0))
-    )
-    per_product = days.groupBy("product_name").agg(
-        F.greatest(F.max(F.col("_cx") + F.col("_px")), F.lit(0)).alias("unmatched_qty"),
-        F.sum("_sin").alias("_total_in"),
-        (F.sum("_sx") + F.sum("_sin")).alias("out_qty"),
+    order = ["full_date", "move_id"]
+    ranked = range_ranked(m, "product_name", order)
+    m = with_running_totals(ranked, "product_name", order, {"_x": "_rx", "_in": "_rin"})
+    per_product = m.groupBy("product_name").agg(
+        F.sum("_in").alias("_total_in"),
+        (F.sum("_x") + F.sum("_in")).alias("out_qty"),
+        F.greatest(F.max("_rx"), F.lit(0)).alias("unmatched_qty"),
     ).withColumn("_matched", F.col("out_qty") - F.col("unmatched_qty"))
     lots = (
         m.filter("is_in")
-        .join(days.select("product_name", "full_date", "_cin"), ["product_name", "full_date"])
-        .withColumn("_end", F.col("_cin") + F.col("_rin"))
+        .withColumn("_end", F.col("_rin"))
         .withColumn("_start", F.col("_end") - F.col("q"))
         .join(per_product.select("product_name", "_matched"), "product_name")
     )
