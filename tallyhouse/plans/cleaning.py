@@ -28,7 +28,6 @@ from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.sources.feeds import (
     INVENTORY,
     ORDER_COLS,
-    ROW_KEY,
     SALES,
     TRANSACTIONS,
     FeedSpec,
@@ -244,28 +243,46 @@ PREPARERS = {
 def feed_rejects(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Every distinct raw row that cleaning removes, with the first rule it failed.
 
-    Per feed, clean rows plus rejects equal distinct raw rows.
+    Per feed, clean rows plus rejects equal distinct raw rows. The row each
+    cleaner keeps per id is found from a per-id aggregate of the file-order
+    key, which reads only the id, order and validity columns (a partial
+    aggregate, so a hot id collapses map-side); the full parsing then runs
+    once, on the rows matched back to their id.
     """
+    id_col = spec.id_col
+    valid = {
+        "transactions": None,
+        "sales_funnel": sales_is_valid(),
+        "inventory": inventory_is_valid(),
+    }[spec.name]
+    order = F.struct(*[F.col(c) for c in ORDER_COLS])
+    firsts = (
+        PREPARERS[spec.name](raw, distinct=False)
+        .groupBy(id_col)
+        .agg(F.min(order if valid is None else F.when(valid, order)).alias("_first"))
+        .withColumnRenamed(id_col, "_first_id")
+    )
     prepared = PREPARERS[spec.name](raw)
-    kept = CLEANERS[spec.name](raw).select(*ROW_KEY)
-    dropped = prepared.join(kept, list(ROW_KEY), "left_anti")
+    rows = prepared.join(firsts, prepared[id_col].eqNullSafe(F.col("_first_id")), "left")
+    is_first = F.col("_first").isNotNull()
+    for c in ORDER_COLS:
+        is_first = is_first & F.col(c).eqNullSafe(F.col("_first." + c))
     if spec.name == "transactions":
-        firsts = keep_first(
-            prepared.select("transaction_id", *ORDER_COLS), ["transaction_id"], ORDER_COLS
-        ).select(*ROW_KEY, F.lit(True).alias("_first"))
-        dropped = dropped.join(firsts, list(ROW_KEY), "left")
+        kept = is_first & F.col("date").isNotNull() & F.col("amount").isNotNull()
         reason = (
-            F.when(F.col("_first").isNull(), "duplicate_id")
+            F.when(~is_first, "duplicate_id")
             .when(F.col("date").isNull(), "bad_date")
             .otherwise("bad_amount")
         )
     elif spec.name == "sales_funnel":
+        kept = is_first
         reason = (
             F.when(F.col("stage").isNull(), "bad_stage")
             .when(F.col("stage_date").isNull(), "bad_date")
             .otherwise("duplicate_id")
         )
     else:
+        kept = is_first
         reason = (
             F.when(F.col("date").isNull(), "bad_date")
             .when(~F.coalesce(F.col("move_type").isin("IN", "OUT"), F.lit(False)), "bad_move_type")
@@ -275,11 +292,11 @@ def feed_rejects(raw: DataFrame, spec: FeedSpec) -> DataFrame:
             )
             .otherwise("duplicate_id")
         )
-    return dropped.select(
+    return rows.filter(~kept).select(
         F.lit(spec.name).alias("feed"),
         "file_name",
         "row_num",
-        F.col(spec.id_col).alias("record_id"),
+        F.col(id_col).alias("record_id"),
         reason.alias("reason"),
     )
 
