@@ -8,6 +8,7 @@ checkpoint folder, so a lost executor repeats one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontaminate import without_benchmark
 from tallyhouse.llm.frames import staged, table
@@ -33,8 +34,8 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts."""
-    return redact(docs)
+    """Replace personal data in the texts, and count their characters anew."""
+    return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
