@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import map_batches, staged, table
@@ -33,6 +33,7 @@ LEAST_ESTIMATE = 0.55
 SHORT_LIST = 8
 BLOCK_DOCS = 2048
 COLUMNS = 4096
+FILTER_BITS = 1 << 26
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -174,15 +175,42 @@ def candidate_lists(classes: DataFrame) -> DataFrame:
     return short.union(long)
 
 
+def _place(doc_id: str) -> Column:
+    """Where an id's bit is, from 1, as Spark's bitmap functions count."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
+
+
+def id_filter(rows: DataFrame) -> np.ndarray:
+    """A bit for each place that an id of ``rows`` hashes to; 8 MB at any number of rows."""
+    found = rows.select(_place("doc_id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")
+    )
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in found.collect():
+        part = np.frombuffer(r["bits"], np.uint8)
+        bits[(r["bucket"] - 1) * len(part) :][: len(part)] = part
+    return bits
+
+
 def compare_lists(lists: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (``doc_id``, ``linked_id``) between documents that meet in a list and are alike."""
-    wanted = docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Links (``doc_id``, ``linked_id``) between documents that meet in a list and are alike.
+
+    A bit filter of the listed ids goes to the tasks, so that few other
+    documents are hashed again and no text is shuffled. The join then takes
+    exactly the listed ones.
+    """
+    listed = id_filter(lists)
 
     def sets(batch: pa.RecordBatch) -> dict:
-        found = [shingle_set(t.as_py()).tobytes() for t in batch.column(1)]
-        return {"doc_id": batch.column(0), "shingles": found}
+        at = batch.column(2).to_numpy() - 1
+        keep = np.flatnonzero(listed[at >> 3] >> (at & 7) & 1)
+        texts, ids = batch.column(1), batch.column(0)
+        return {
+            "doc_id": [ids[int(i)].as_py() for i in keep],
+            "shingles": [shingle_set(texts[int(i)].as_py()).tobytes() for i in keep],
+        }
 
-    full = map_batches(wanted, sets, "doc_id bigint, shingles binary")
+    full = map_batches(docs.select("doc_id", "text", _place("doc_id")), sets, "doc_id bigint, shingles binary")
     met = lists.join(full, "doc_id").repartition("list").sortWithinPartitions("list")
 
     def links(ids: list[int], found: list[bytes]) -> Iterator[tuple[int, int]]:
