@@ -64,13 +64,15 @@ def title_of_trimmed(t: Column) -> Column:
     """Title form of an already trimmed text (see ``title_case``).
 
     Texts made only of letters and spaces (most names) skip the tagging
-    pass; the tags are removed with a literal replace, not a regex.
+    pass; the tags are removed with a literal replace, not a regex. Breaks are
+    found before lower-casing, which turns a dotted capital I into a letter and
+    a separate dot; a leading one is put together again.
     """
-    low = F.lower(t)
     spaced = F.when(
-        low.rlike(r"[^\p{L} ]"), F.regexp_replace(low, r"([^\p{L} ])", "$1" + _MARK + " ")
-    ).otherwise(low)
-    return F.replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
+        t.rlike(r"[^\p{L} ]"), F.regexp_replace(t, r"([^\p{L} ])", "$1" + _MARK + " ")
+    ).otherwise(t)
+    titled = F.replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
+    return F.replace(titled, F.lit("I\u0307"), F.lit("\u0130"))
 
 
 def title_case(c: Column | str) -> Column:

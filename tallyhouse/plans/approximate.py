@@ -16,6 +16,10 @@ from tallyhouse.plans import finance
 from tallyhouse.plans.warehouse import Feeds, warehouse_tables
 
 
+#: Sketch sizes: more items reported than can hold the share asked for, and an error of a few in ten thousand rows.
+TOP_ITEMS, TRACKED_ITEMS = 1000, 16384
+
+
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per month (HyperLogLog++), never above the lead count."""
     leads = Feeds(spark, data_dir).sales.filter(F.col("customer_name").isNotNull())
@@ -46,20 +50,23 @@ def approx_expense_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def approx_top_vendors(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
-    """Vendors holding at least ``share`` of expense rows, with their row counts.
+    """Vendors holding at least ``share`` of expense rows, with their estimated row counts.
 
-    A per-vendor count is a map-side combined aggregate (each task ships one
-    row per vendor it saw), which costs no more than merging sketches and
-    has no estimation error; the threshold sits between the 0.5% floor and
-    the 1% guarantee.
+    One frequent-items sketch of fixed size runs over the fact's vendor ids,
+    whatever the number of vendors. It tracks so many ids that its error stays
+    far below the gap between ``share`` and a vendor that must appear.
     """
     t = warehouse_tables(spark, data_dir)
-    e = finance.transactions_loaded(t).filter(
-        (F.col("txn_type") == "Expense") & F.col("vendor_name").isNotNull()
+    named = t["dim_vendor"].filter("vendor_name is not null").select("vendor_id", "vendor_name")
+    found = (
+        t["fact_transactions"].filter("txn_type = 'Expense' and vendor_id is not null")
+        .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(vendor_id, {TOP_ITEMS}, {TRACKED_ITEMS})").alias("top"))
+        .select("n", F.inline("top").alias("vendor_id", "estimated_rows"))
+    )
+    return (
+        found.filter(F.col("estimated_rows") >= F.col("n") * share)
+        .join(named, "vendor_id").select("vendor_name", "estimated_rows")
     )
-    counts = e.groupBy("vendor_name").agg(F.count(F.lit(1)).alias("estimated_rows"))
-    n = counts.agg(F.sum("estimated_rows")).first()[0] or 0
-    return counts.filter(F.col("estimated_rows") >= F.lit(n * share))
 
 
 def _draw(key: str, seed: int):

@@ -1,86 +1,70 @@
 """Vendor entity resolution: spelling variants linked transitively into clusters.
 
-No pairs of names are compared. Each vendor name emits a few blocking keys
-that spelling variants share (its compact form, its sorted-token form, and
-its compact form without vowels and doubled letters); names sharing any key
-are linked, and clusters are the connected components of the name-key graph.
-Components are found by min-label propagation: every round is one join and
-two grouped minimums, and the loop stops when no label changes. Both the
-name and key tables grow with the number of distinct names, never with
-their pairs, and a popular key is just a larger group in a partial
-aggregate. Label tables are checkpointed every round to cut lineage.
+Names with the same letters and digits, or the same words in another order, are
+one vendor. Names that agree only in their consonants are compared with their
+neighbour in sorted order and linked if few letters differ. No name is compared
+with all others. Clusters are the connected components of these links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import compact_key
+from tallyhouse.operators.components import connected_components
 from tallyhouse.plans.warehouse import warehouse_tables
-from tallyhouse.session import checkpoint_root
 
+#: One letter may differ for each so many letters of the longer name.
+LETTERS_PER_EDIT = 8
 
-def blocking_keys(names: DataFrame) -> DataFrame:
-    """(vendor_name, key) rows; keys shorter than 4 characters are not trusted."""
-    lower = F.lower("vendor_name")
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """Links (``vendor_name``, ``linked_name``) between names that denote one vendor."""
+    words = F.split(F.trim(F.regexp_replace(F.lower("vendor_name"), r"[^\p{L}\p{N}]+", " ")), " ")
     compact = compact_key("vendor_name")
-    tokens = F.array_join(F.array_sort(F.split(F.trim(F.regexp_replace(lower, r"[^\p{L}\p{N}]+", " ")), " ")), "")
     skeleton = F.regexp_replace(F.regexp_replace(compact, r"[aeiou]", ""), r"(.)\1+", "$1")
-    keys = names.select(
+    keyed = names.select(
         "vendor_name",
-        F.explode(
-            F.array(
-                F.concat(F.lit("c:"), compact),
-                F.concat(F.lit("t:"), tokens),
-                F.concat(F.lit("s:"), skeleton),
-            )
-        ).alias("key"),
+        compact.alias("compact"),
+        F.array_join(F.array_sort(words), " ").alias("words"),
+        skeleton.alias("skeleton"),
+    ).filter("compact != ''")
+    links = []
+    for key in ("compact", "words"):
+        first = F.min("vendor_name").over(Window.partitionBy(key))
+        links.append(keyed.select("vendor_name", first.alias("linked_name")))
+    order = Window.partitionBy("skeleton").orderBy("compact", "vendor_name")
+    near = keyed.withColumn("before", F.lag(F.struct("compact", "vendor_name")).over(order))
+    edits = F.levenshtein("compact", "before.compact")
+    longer = F.greatest(F.length("compact"), F.length("before.compact"))
+    links.append(
+        near.filter(edits * LETTERS_PER_EDIT <= longer).select(
+            "vendor_name", F.col("before.vendor_name").alias("linked_name")
+        )
     )
-    return keys.filter(F.length("key") >= 6).distinct()
+    return links[0].union(links[1]).union(links[2])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
-    """Cluster label (smallest member name) per vendor_name of a name-key graph."""
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select("vendor_name").distinct().withColumn("label", F.col("vendor_name"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "vendor_name").groupBy("key").agg(F.min("label").alias("_k"))
-        proposed = edges.join(key_min, "key").groupBy("vendor_name").agg(F.min("_k").alias("_new"))
-        nxt = (
-            labels.join(proposed, "vendor_name", "left")
-            .select("vendor_name", F.least("label", F.coalesce("_new", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "vendor_name").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = nxt
-        if changed.isEmpty():
-            break
-    return labels
+def vendor_clusters(names: DataFrame) -> DataFrame:
+    """``vendor_name`` and ``cluster_id``, the first name of its cluster in sorted order."""
+    clusters = connected_components(similar_names(names)).withColumnRenamed("node", "vendor_name")
+    return names.join(clusters, "vendor_name", "left").select(
+        "vendor_name", F.coalesce("component", "vendor_name").alias("cluster_id")
+    )
 
 
 def vendor_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vendor member with its cluster, the cluster's most used spelling, size and transactions."""
     t = warehouse_tables(spark, data_dir)
-    names = t["dim_vendor"].select("vendor_name")
-    labels = connected_components(blocking_keys(names))
-    per_vendor = (
-        t["fact_transactions"]
-        .join(t["dim_vendor"], "vendor_id")
-        .groupBy("vendor_name")
-        .agg(F.count(F.lit(1)).alias("transactions"))
-    )
-    clustered = names.join(labels, "vendor_name", "left").select(
-        "vendor_name", F.coalesce("label", "vendor_name").alias("cluster_id")
-    )
-    members = clustered.join(per_vendor, "vendor_name", "left").withColumn(
-        "transactions", F.coalesce("transactions", F.lit(0))
+    per_vendor = t["fact_transactions"].groupBy("vendor_id").agg(F.count(F.lit(1)).alias("transactions"))
+    used = t["dim_vendor"].join(per_vendor, "vendor_id", "left").select(
+        "vendor_name", F.coalesce("transactions", F.lit(0)).alias("transactions")
     )
+    members = vendor_clusters(t["dim_vendor"].select("vendor_name")).join(used, "vendor_name")
     clusters = members.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("cluster_size"),
-        F.max_by("vendor_name", F.struct("transactions", F.col("vendor_name"))).alias("canonical_name"),
+        F.max_by("vendor_name", F.struct("transactions", "vendor_name")).alias("canonical_name"),
     )
     return members.join(clusters, "cluster_id").select(
         "cluster_id", "canonical_name", "vendor_name", "cluster_size", "transactions"

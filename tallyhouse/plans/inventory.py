@@ -208,6 +208,7 @@ def price_periods(clean_moves: DataFrame) -> DataFrame:
 
     A period starts at a product's first priced row and whenever the price
     differs from the previous row's (rows ordered by date, then file order).
+    Prices too large for the stored type are left out.
     The previous row and the running period number are found across range
     partitions (``operators.sequences``), so a product with very many moves
     is spread over several tasks.
@@ -217,11 +218,11 @@ def price_periods(clean_moves: DataFrame) -> DataFrame:
     ).select(
         "product_name",
         F.col("date").alias("full_date"),
-        F.round("unit_price", 2).cast("decimal(12,2)").alias("price"),
+        F.round("unit_price", 2).try_cast("decimal(12,2)").alias("price"),
         "file_time",
         "file_name",
         "row_num",
-    )
+    ).filter("price is not null")
     order = ["full_date", "file_time", "file_name", "row_num"]
     ranked = range_ranked(rows, "product_name", order)
     flagged = with_previous(ranked, "product_name", order, ["price"]).withColumn(
@@ -259,19 +260,23 @@ def weekly_demand_forecast(t: Tables, horizon: int = 4, history: int = 8) -> Dat
     """Forecast of weekly issued units per product for the next ``horizon`` weeks.
 
     The forecast is the mean of the last ``history`` calendar weeks up to the
-    product's latest issue week, with weeks without issues counted as 0 (so
-    a product that stopped selling forecasts toward zero, flagging future
-    dead stock). Weeks are pre-aggregated, so the per-product work is
-    bounded by the number of weeks, not by the number of moves.
+    latest week with any move, the same for all products. Weeks without issues
+    count as 0, so a product that stopped selling, or never sold, forecasts 0:
+    future dead stock.
     """
-    w = weekly_issues(t)
-    last = w.groupBy("product_name").agg(F.max("week_start").alias("_last_week"))
-    recent = w.join(last, "product_name").filter(
-        F.col("week_start") > F.date_sub("_last_week", 7 * history)
+    moves = moves_loaded(t)
+    last = moves.agg(F.max(F.date_trunc("week", "full_date")).cast("date").alias("_last_week"))
+    last_week = F.lit(last.first()[0]).cast("date")
+    recent = weekly_issues(t).filter(F.col("week_start") > F.date_sub(last_week, 7 * history))
+    issued = recent.groupBy("product_name").agg(
+        F.sum("issued").alias("_issued"), F.count(F.lit(1)).alias("_weeks")
     )
-    stats = recent.groupBy("product_name", "_last_week").agg(
-        (F.sum("issued") / F.lit(history)).alias("forecast_units"),
-        F.count(F.lit(1)).alias("active_weeks"),
+    products = moves.select("product_name").filter("product_name is not null").distinct()
+    stats = products.join(issued, "product_name", "left").select(
+        "product_name",
+        last_week.alias("_last_week"),
+        (F.coalesce("_issued", F.lit(0)) / F.lit(history)).alias("forecast_units"),
+        F.coalesce("_weeks", F.lit(0)).alias("active_weeks"),
     )
     steps = F.sequence(F.lit(1), F.lit(horizon))
     return stats.select(
@@ -296,11 +301,9 @@ def reorder_alerts(t: Tables, lead_time_days: int = 14, window_days: int = 90) -
     latest move date in the data, per day; days of cover = stock / rate.
     """
     m = moves_loaded(t)
-    as_of = m.agg(F.max("full_date")).first()[0]
-    if as_of is None:
-        return current_stock(t).limit(0)
+    as_of = F.lit(m.agg(F.max("full_date")).first()[0]).cast("date")
     recent = (
-        m.filter((F.col("move_type") == "OUT") & (F.col("full_date") > F.date_sub(F.lit(as_of), window_days)))
+        m.filter((F.col("move_type") == "OUT") & (F.col("full_date") > F.date_sub(as_of, window_days)))
         .groupBy("product_name")
         .agg(F.sum("quantity").alias("_issued"))
     )

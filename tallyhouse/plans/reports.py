@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import finance, inventory, sales
 from tallyhouse.plans.warehouse import warehouse_tables
 
-# Default date for the dead-stock report in checks; None means "today".
-DEAD_STOCK_AS_OF = None
-
 
 def _t(spark: SparkSession, data_dir: str):
     return warehouse_tables(spark, data_dir)

@@ -1,70 +1,46 @@
 """The ten reports as named SQL views for BI tools.
 
-The view bodies live in ``report_views.sql``. Each runs over the warehouse
-tables registered under their own names, so the views always read the
-stored tables, never copies; defining them again replaces the old ones.
+Each view is the report function itself over the warehouse's committed tables,
+so a report and its view cannot drift apart. Publishing again replaces the
+views and takes in what was loaded since; jobs publish after each load.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from importlib import resources
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VIEW_NAMES = [
-    "vw_monthly_cashflow",
-    "vw_expense_by_category",
-    "vw_income_by_category",
-    "vw_sales_funnel_stage_counts",
-    "vw_sales_conversion_summary",
-    "vw_revenue_by_source",
-    "vw_sales_rep_performance",
-    "vw_current_stock",
-    "vw_inventory_movement_monthly",
-    "vw_dead_stock",
-]
+from tallyhouse.plans import finance, inventory, sales
+from tallyhouse.plans.warehouse import loaded_warehouse
 
+VIEWS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
+    "vw_monthly_cashflow": finance.monthly_cashflow,
+    "vw_expense_by_category": finance.expense_by_category,
+    "vw_income_by_category": finance.income_by_category,
+    "vw_sales_funnel_stage_counts": sales.sales_funnel_stage_counts,
+    "vw_sales_conversion_summary": sales.sales_conversion_summary,
+    "vw_revenue_by_source": sales.revenue_by_source,
+    "vw_sales_rep_performance": sales.sales_rep_performance,
+    "vw_current_stock": inventory.current_stock,
+    "vw_inventory_movement_monthly": inventory.inventory_movement_monthly,
+    "vw_dead_stock": inventory.dead_stock,
+}
 
-def view_statements() -> list[str]:
-    """The CREATE OR REPLACE statements of ``report_views.sql``, comments removed."""
-    text = resources.files("tallyhouse.plans").joinpath("report_views.sql").read_text()
-    out = []
-    for chunk in text.split(";"):
-        body = "\n".join(x for x in chunk.splitlines() if not x.strip().startswith("--")).strip()
-        if body:
-            out.append(body)
-    return out
 
-
-def publish(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
-    """Register the warehouse tables and (re)create the ten report views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    for stmt in view_statements():
-        spark.sql(stmt)
-    return VIEW_NAMES
+def publish(tables: Mapping[str, DataFrame]) -> list[str]:
+    """(Re)create the ten views over the warehouse tables; returns their names."""
+    for name, report in VIEWS.items():
+        report(tables).createOrReplaceTempView(name)
+    return list(VIEWS)
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views over the loaded warehouse; one row per view with its row count."""
-    from tallyhouse.plans.warehouse import loaded_warehouse
-
-    tables = loaded_warehouse(spark, data_dir).tables()
-    publish(spark, tables)
-    publish(spark, tables)  # defining them twice is harmless
-    parts = [
-        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(v).alias("view_name"), "row_count"
-        )
-        for v in VIEW_NAMES
+    counts = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+        for name in publish(loaded_warehouse(spark, data_dir).tables())
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def run_date() -> dt.date:
-    return dt.date.today()
+    return reduce(DataFrame.unionByName, counts)

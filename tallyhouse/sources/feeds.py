@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import missing_to_null
 
 FILE_COLS = ("file_name", "file_time", "row_num")
 ORDER_COLS = ("file_time", "file_name", "row_num")
@@ -94,23 +93,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
+    """The raw feed table, all rows (repeats included).
 
-    A Parquet file with a single row group is a single split, so all of the
-    per-row normalisation would run in one task. Large inputs already have
-    many splits and pass through untouched; only a narrow input pays for a
-    round-robin exchange, which lets the text work run on every core.
+    A file with a single row group is a single split. Callers with few such
+    files can set ``spark.tallyhouse.feedPartitions`` to deal the rows out to
+    that many tasks first.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_feed(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
-    """The raw feed table, all rows (repeats included)."""
-    return spread(read_table(spark, data_dir, spec.table))
+    raw = read_table(spark, data_dir, spec.table)
+    partitions = spark.conf.get("spark.tallyhouse.feedPartitions", None)
+    return raw.repartition(int(partitions)) if partitions else raw
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -120,13 +112,3 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     of times collapses map-side before the shuffle.
     """
     return raw.dropDuplicates(list(ROW_KEY))
-
-
-def nulls_for_missing(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
-    """Replace missing-value tokens by null in the given text columns."""
-    return df.withColumns({c: missing_to_null(c) for c in cols})
-
-
-def order_struct(prefix: str = "") -> F.Column:
-    """A struct whose natural ordering is file order."""
-    return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER_COLS])
