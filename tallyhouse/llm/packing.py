@@ -142,6 +142,16 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
+def staged_pieces(docs: DataFrame, capacity: int, vocabulary: str | None = None) -> DataFrame:
+    """``token_pieces`` written once, so that each piece keeps its ``row``."""
+    return staged(token_pieces(docs, capacity, vocabulary_path(vocabulary)), "token-pieces")
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` (``row`` unique, ``length``, any others) with ``sequence_id`` and ``offset`` in place of ``row``."""
+    return pieces.join(place_pieces(pieces, capacity), "row").drop("row")
+
+
 def pack_documents(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: str | None = None
 ) -> DataFrame:
@@ -152,14 +162,13 @@ def pack_documents(
     ``offset``. A null or empty text is one piece holding the end id only.
     Repeated rows are packed as often as they occur.
     """
-    pieces = staged(token_pieces(docs, capacity, vocabulary_path(vocabulary)), "token-pieces")
-    places = place_pieces(pieces, capacity)
-    return pieces.join(places, "row").drop("row")
+    return pack_pieces(staged_pieces(docs, capacity, vocabulary), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in sequences of 2048 tokens, with a checksum of its ids."""
-    packed = pack_documents(table(spark, data_dir, "documents"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    pieces = staged_pieces(table(spark, data_dir, "documents"), SEQUENCE_TOKENS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(summed).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
