@@ -19,7 +19,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import is_missing_trimmed, parse_date, parse_number, strip_ws, title_of_trimmed
 from tallyhouse.operators.medians import group_medians
+from tallyhouse.sources.feeds import ORDER_COLS
 
 Tables = Mapping[str, DataFrame]
 
@@ -257,13 +259,15 @@ def vendor_spend_ranking(t: Tables, n: int = 10) -> DataFrame:
 def duplicate_payment_candidates(t: Tables) -> DataFrame:
     """Loaded transactions equal in date, vendor, amount, type and description."""
     keys = ["full_date", "vendor_name", "amount", "txn_type", "description"]
-    g = (
-        transactions_loaded(t)
-        .filter(F.col("vendor_name").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("txn_id")).alias("txn_ids"))
+    rows = transactions_loaded(t).filter(F.col("vendor_name").isNotNull()).select(*keys, "txn_id")
+    # Most payments are single: only those of repeated groups are gathered.
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys]
+    return (
+        rows.alias("r").join(repeated.alias("g"), same)
+        .groupBy(*[F.col(f"g.{k}").alias(k) for k in keys], "copies")
+        .agg(F.sort_array(F.collect_list("txn_id")).alias("txn_ids"))
     )
-    return g.filter(F.col("copies") >= 2)
 
 
 def vendor_name_variants(t: Tables) -> DataFrame:
@@ -317,3 +321,87 @@ def expense_amount_outliers(t: Tables, min_rows: int = 20, threshold: float = 3.
         F.col("_med").cast("decimal(14,4)").alias("vendor_median"),
         "robust_z",
     )
+
+
+def vendor_amount_profile(t: Tables) -> DataFrame:
+    """Exact median and median absolute deviation of each vendor's expenses, overall and per year.
+
+    ``year_num`` is null on a vendor's overall row. Both medians are positional
+    (``operators.medians``), so one frequent vendor is spread over many tasks.
+    """
+    named = t["dim_vendor"].select("vendor_id", "vendor_name").filter("vendor_name is not null")
+    rows = (
+        t["fact_transactions"].filter("txn_type = 'Expense'")
+        .join(t["dim_date"].select("date_id", "year_num"), "date_id")
+        .join(named, "vendor_id")
+        .select(
+            "vendor_name", F.abs("amount").alias("x"),
+            F.explode(F.array(F.lit(None).cast("int"), F.col("year_num"))).alias("year_num"),
+        )
+        .select(F.struct("vendor_name", "year_num").alias("vendor_year"), "x")
+    )
+    medians = group_medians(rows, "vendor_year", "x").select(
+        "vendor_year", F.col("n").alias("rows"), F.col("median").cast("decimal(14,4)").alias("median_amount")
+    )
+    spread = rows.join(medians, "vendor_year").select(
+        "vendor_year", "rows", "median_amount", F.abs(F.col("x") - F.col("median_amount")).alias("deviation")
+    )
+    mads = group_medians(spread, "vendor_year", "deviation").select(
+        "vendor_year", F.col("median").cast("decimal(14,4)").alias("mad")
+    )
+    return medians.join(mads, "vendor_year").select(
+        "vendor_year.vendor_name", "vendor_year.year_num", F.col("rows").cast("bigint").alias("rows"),
+        "median_amount", "mad",
+    )
+
+
+def month_end_balances(readings: DataFrame) -> DataFrame:
+    """The last valid balance of each account and month, from raw statement readings.
+
+    Of several readings for one date the last in file order counts.
+    """
+    name = strip_ws("account")
+    valid = readings.select(
+        F.when(~is_missing_trimmed(name), title_of_trimmed(name)).alias("account_name"),
+        parse_date("date").alias("full_date"), parse_number("balance").alias("balance"), *ORDER_COLS,
+    ).filter("account_name is not null and full_date is not null and balance is not null")
+    last = F.max_by("balance", F.struct("full_date", *ORDER_COLS))
+    return valid.groupBy("account_name", F.date_format("full_date", "yyyy-MM").alias("yearmonth")).agg(
+        F.round(last, 2).cast("decimal(38,2)").alias("balance")
+    )
+
+
+def cash_runway_forecast(t: Tables, readings: DataFrame, months: int = 3) -> DataFrame:
+    """Months that each account's cash lasts at the average net outflow of the last ``months`` months.
+
+    One row per account and month with transactions, whoever's they are. All
+    steps after the first sums run on at most one row per account and month.
+    """
+    net = account_monthly_net(t).filter("account_name is not null").select("account_name", "yearmonth", "net_cashflow")
+    first_day = F.to_date(F.concat("yearmonth", F.lit("-01")))
+    recent = net.select(
+        "account_name", "net_cashflow", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("later"), "yearmonth"
+    ).select(
+        "account_name", "net_cashflow",
+        F.date_format(F.add_months(first_day, F.col("later")), "yyyy-MM").alias("yearmonth"),
+    ).groupBy("account_name", "yearmonth").agg(F.sum("net_cashflow").alias("recent_net"))
+    calendar = _with_dates(t).select("yearmonth").distinct().agg(F.sort_array(F.collect_set("yearmonth"))).first()[0]
+    wanted = t["dim_account"].select(
+        "account_name", F.explode(F.lit(calendar).cast("array<string>")).alias("yearmonth"), F.lit(True).alias("wanted")
+    )
+    so_far = Window.partitionBy("account_name").orderBy("yearmonth")
+    keys = ["account_name", "yearmonth"]
+    rows = (
+        wanted.join(month_end_balances(readings), keys, "full")
+        .withColumn("cash_balance", F.last("balance", ignorenulls=True).over(so_far))
+        .filter("wanted")
+        .join(recent, keys, "left")
+    )
+    outflow = -F.coalesce("recent_net", F.lit(0)).cast("double") / months
+    runway = F.when(F.col("cash_balance") < 0, 0.0).otherwise(
+        F.col("cash_balance").cast("double") / F.col("avg_net_outflow")
+    )
+    return rows.withColumn("avg_net_outflow", outflow + F.lit(0.0)).select(
+        *keys, "cash_balance", "avg_net_outflow",
+        F.when((F.col("avg_net_outflow") > 0) & F.col("cash_balance").isNotNull(), runway).alias("runway_months"),
+    )

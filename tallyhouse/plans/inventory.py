@@ -326,3 +326,34 @@ def reorder_alerts(t: Tables, lead_time_days: int = 14, window_days: int = 90) -
         .cast("bigint")
         .alias("suggested_order_qty"),
     )
+
+
+def product_abc_classes(t: Tables, a_share: str = "0.8", b_share: str = "0.95") -> DataFrame:
+    """Products ranked by issued value, in classes A, B and C by the share of those ranked before them.
+
+    The product that crosses a limit still belongs to the higher class. Ranks
+    and running values span range partitions, so products never meet in one task.
+    """
+    issued = F.when(
+        (F.col("move_type") == "OUT") & (F.col("unit_price") > 0), F.col("quantity") * F.col("unit_price")
+    ).otherwise(F.lit(0))
+    by_id = t["fact_inventory_moves"].groupBy("product_id").agg(
+        F.sum(issued).cast("decimal(38,2)").alias("issued_value")
+    )
+    values = by_id.join(t["dim_product"].select("product_id", "product_name"), "product_id").select(
+        "product_name", "issued_value", (-F.col("issued_value")).alias("falling"),
+        F.lit("all").alias("scope"), F.lit(1).cast("bigint").alias("one"),
+    )
+    order = ["falling", "product_name"]
+    ranked = range_ranked(values, "scope", order)
+    total = F.lit(ranked.agg(F.sum("issued_value")).first()[0]).cast("decimal(38,2)")
+    placed = with_running_totals(ranked, "scope", order, {"one": "rank", "issued_value": "running"})
+    better = F.col("running") - F.col("issued_value")
+    return placed.select(
+        "product_name", "issued_value", F.col("rank").cast("bigint").alias("rank"),
+        F.when(total != 0, F.col("running").cast("double") / total.cast("double")).alias("cumulative_share"),
+        F.when(F.col("issued_value") == 0, "C")
+        .when(better < total * F.lit(a_share).cast("decimal(4,3)"), "A")
+        .when(better < total * F.lit(b_share).cast("decimal(4,3)"), "B")
+        .otherwise("C").alias("abc_class"),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import finance, inventory, sales
 from tallyhouse.plans.warehouse import warehouse_tables
+from tallyhouse.sources.feeds import read_table
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -118,6 +119,14 @@ def expense_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.expense_amount_outliers(_t(spark, data_dir))
 
 
+def vendor_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finance.vendor_amount_profile(_t(spark, data_dir))
+
+
+def cash_runway_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finance.cash_runway_forecast(_t(spark, data_dir), read_table(spark, data_dir, "raw_account_balances"))
+
+
 # --------------------------------------------------------------------- sales
 
 
@@ -192,6 +201,10 @@ def fifo_cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.fifo_cost_of_goods(_t(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.product_abc_classes(_t(spark, data_dir))
+
+
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.weekly_demand_forecast(_t(spark, data_dir))
 
