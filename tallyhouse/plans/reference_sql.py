@@ -849,3 +849,59 @@ REFERENCE_SQL.update(
         "resume_interrupted_load": RESUME_INTERRUPTED_LOAD_SQL,
     }
 )
+
+# ------------------------------------------------- forecasts, classes, corrections
+
+PRODUCT_ABC_CLASSES_SQL = f"""WITH {WAREHOUSE_SQL},
+v AS (SELECT product_name,
+             sum(CASE WHEN move_type = 'OUT' AND unit_price > 0 THEN quantity * unit_price ELSE 0 END)::DECIMAL(38,2)
+               AS issued_value
+      FROM move_loaded GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS rank, sum(issued_value) OVER w AS upto, sum(issued_value) OVER () AS total
+      FROM v WINDOW w AS (ORDER BY issued_value DESC, product_name ROWS UNBOUNDED PRECEDING))
+SELECT product_name, issued_value, rank, CASE WHEN total <> 0 THEN upto::DOUBLE / total::DOUBLE END AS cumulative_share,
+       CASE WHEN issued_value = 0 THEN 'C' WHEN (upto - issued_value) * 100 < total * 80 THEN 'A'
+            WHEN (upto - issued_value) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r"""
+
+FUNNEL_MONTH_END_HISTORY_SQL = f"""WITH {LEADS_SQL},
+m AS (SELECT DISTINCT last_day(stage_date) AS month_end FROM obs),
+standing AS (
+  SELECT month_end, lead_id, arg_max(stage, (stage_date, {_ORDER})) AS stage,
+         arg_max(coalesce(round(expected_value, 2), 0), (stage_date, {_ORDER})) AS value
+  FROM obs JOIN m ON stage_date <= month_end GROUP BY 1, 2)
+SELECT strftime(m.month_end, '%Y-%m') AS yearmonth, s.stage, count(lead_id) AS leads,
+       coalesce(sum(value), 0)::DECIMAL(38,2) AS expected_value
+FROM m CROSS JOIN (VALUES ('Lead'), ('Qualified'), ('Proposal'), ('Closed Won'), ('Closed Lost')) s(stage)
+LEFT JOIN standing USING (month_end, stage) GROUP BY 1, 2"""
+
+PIPELINE_REVENUE_FORECAST_SQL = f"""WITH {LEADS_SQL},
+shares AS (SELECT o.stage, avg((l.stage = 'Closed Won')::INT) AS win_share
+           FROM (SELECT DISTINCT lead_id, stage FROM obs) o JOIN latest l USING (lead_id)
+           WHERE l.stage IN ('Closed Won', 'Closed Lost') GROUP BY 1),
+p AS (SELECT sales_rep, stage, count(*) AS open_leads,
+             sum(coalesce(round(expected_value, 2), 0))::DECIMAL(38,2) AS pipeline_value
+      FROM latest WHERE stage IN ('Lead', 'Qualified', 'Proposal') GROUP BY 1, 2)
+SELECT p.*, win_share, pipeline_value::DOUBLE * win_share AS expected_revenue FROM p LEFT JOIN shares USING (stage)"""
+
+VENDOR_AMOUNT_PROFILE_SQL = f"""WITH {WAREHOUSE_SQL},
+e AS (SELECT vendor_name, abs(amount)::DECIMAL(20,4) AS x, unnest([NULL, year(full_date)])::INTEGER AS year_num
+      FROM txn_loaded WHERE txn_type = 'Expense' AND vendor_name IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY vendor_name, year_num ORDER BY x) AS i,
+                  count(*) OVER (PARTITION BY vendor_name, year_num) AS n FROM e),
+med AS (SELECT vendor_name, year_num, n, ((min(x) + max(x)) * 0.5)::DECIMAL(14,4) AS median_amount
+        FROM ranked WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2, 3),
+dev AS (SELECT r.vendor_name, r.year_num, r.n, median_amount, abs(x - median_amount) AS d,
+               row_number() OVER (PARTITION BY r.vendor_name, r.year_num ORDER BY abs(x - median_amount)) AS i
+        FROM ranked r JOIN med ON med.vendor_name = r.vendor_name AND med.year_num IS NOT DISTINCT FROM r.year_num)
+SELECT vendor_name, year_num, n AS rows, median_amount, ((min(d) + max(d)) * 0.5)::DECIMAL(14,4) AS mad
+FROM dev WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2, 3, 4"""
+
+REFERENCE_SQL.update(
+    {
+        "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+        "funnel_month_end_history": FUNNEL_MONTH_END_HISTORY_SQL,
+        "pipeline_revenue_forecast": PIPELINE_REVENUE_FORECAST_SQL,
+        "vendor_amount_profile": VENDOR_AMOUNT_PROFILE_SQL,
+    }
+)

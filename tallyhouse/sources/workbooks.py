@@ -21,6 +21,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -73,8 +74,35 @@ def _serial_date(raw: str, base1904: bool) -> str:
     return (dt.date(1899, 12, 30) + dt.timedelta(days=serial)).isoformat()
 
 
-def decode_first_sheet(content: bytes) -> list[tuple[int, dict[int, str | None]]]:
-    """Rows of the first worksheet as (sheet row number, {column index: text})."""
+def _row_cells(
+    row: ET.Element, shared: list[str], date_styles: set[int], base1904: bool
+) -> dict[int, str | None]:
+    """The text of each cell of a sheet row, by column index."""
+    cells: dict[int, str | None] = {}
+    for c_i, c in enumerate(row.findall("m:c", _NS), 1):
+        pos = _col_index(c.get("r")) if c.get("r") else c_i
+        t = c.get("t", "n")
+        v = c.find("m:v", _NS)
+        if t == "inlineStr":
+            is_ = c.find("m:is", _NS)
+            cells[pos] = _text(is_) if is_ is not None else None
+        elif v is None or v.text is None:
+            cells[pos] = None
+        elif t == "s":
+            cells[pos] = shared[int(v.text)]
+        elif t in ("str", "e", "d"):
+            cells[pos] = v.text
+        elif t == "b":
+            cells[pos] = "TRUE" if v.text == "1" else "FALSE"
+        elif int(c.get("s", "0")) in date_styles:
+            cells[pos] = _serial_date(v.text, base1904)
+        else:
+            cells[pos] = _number_text(v.text)
+    return cells
+
+
+def decode_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Rows of the first worksheet as (sheet row number, {column index: text}), one after another."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         pr = wb.find("m:workbookPr", _NS)
@@ -97,32 +125,13 @@ def decode_first_sheet(content: bytes) -> list[tuple[int, dict[int, str | None]]
                 fid = int(xf.get("numFmtId", "0"))
                 if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_code(custom[fid])):
                     date_styles.add(i)
-        sheet = ET.fromstring(z.read(sheet_path))
-    rows = []
-    for r_i, row in enumerate(sheet.iter(f"{{{_NS['m']}}}row"), 1):
-        rnum = int(row.get("r", r_i))
-        cells: dict[int, str | None] = {}
-        for c_i, c in enumerate(row.findall("m:c", _NS), 1):
-            pos = _col_index(c.get("r")) if c.get("r") else c_i
-            t = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if t == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                cells[pos] = _text(is_) if is_ is not None else None
-            elif v is None or v.text is None:
-                cells[pos] = None
-            elif t == "s":
-                cells[pos] = shared[int(v.text)]
-            elif t in ("str", "e", "d"):
-                cells[pos] = v.text
-            elif t == "b":
-                cells[pos] = "TRUE" if v.text == "1" else "FALSE"
-            elif int(c.get("s", "0")) in date_styles:
-                cells[pos] = _serial_date(v.text, base1904)
-            else:
-                cells[pos] = _number_text(v.text)
-        rows.append((rnum, cells))
-    return rows
+        with z.open(sheet_path) as sheet:
+            count = 0
+            for _, row in ET.iterparse(sheet):
+                if row.tag == f"{{{_NS['m']}}}row":
+                    count += 1
+                    yield int(row.get("r", count)), _row_cells(row, shared, date_styles, base1904)
+                    row.clear()
 
 
 def standard_header(text: str | None) -> str | None:
@@ -135,7 +144,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, feed, content in zip(batch["path"], batch["feed"], batch["content"]):
             out = []
             try:
-                rows = decode_first_sheet(bytes(content))
+                rows = list(decode_first_sheet(bytes(content)))
             except Exception as exc:  # unreadable upload: quarantine it
                 out.append((path, feed, "error", None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
                 yield pd.DataFrame(out, columns=cols)
@@ -160,6 +169,56 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+SHEET_ROWS_SCHEMA = (
+    "path string, feed string, received_at timestamp_ntz, row_num bigint, cells map<string,string>, error string"
+)
+CHUNK_ROWS = 5000
+
+
+def _feed_rows(content: bytes, wanted: tuple[str, ...]) -> Iterator[tuple[int, dict[str, str | None]]]:
+    """Data rows of a workbook as {standardized header: text}; raises unless each wanted column is there once."""
+    rows = decode_first_sheet(content)
+    header_row, header = next(rows, (0, {}))
+    names = {p: standard_header(h) for p, h in header.items() if h is not None}
+    wrong = [c for c in wanted if list(names.values()).count(c) != 1]
+    if wrong:
+        raise ValueError(f"columns missing or repeated: {', '.join(wrong)}")
+    for number, cells in rows:
+        yield number - header_row, {name: cells.get(p) for p, name in names.items()}
+
+
+def read_sheet_rows(uploads: DataFrame, required: dict[str, tuple[str, ...]]) -> DataFrame:
+    """One row per data row of every usable workbook, and one with ``error`` per unusable file.
+
+    ``uploads`` has ``path``, ``feed``, ``received_at`` and ``content``;
+    ``required`` names the columns a workbook of each feed must have. A file is
+    read once to see that all of it is sound and once to emit its rows in
+    chunks, so an unusable file adds no rows and a long sheet never lies in
+    memory whole.
+    """
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["path", "feed", "received_at", "row_num", "cells", "error"]
+        for batch in batches:
+            for path, feed, received_at, content in batch.itertuples(index=False, name=None):
+                file = (path, feed, received_at)
+                try:
+                    if feed not in required:
+                        raise ValueError(f"unknown feed: {feed}")
+                    for _ in _feed_rows(content, required[feed]):
+                        pass
+                except Exception as exc:  # unusable upload: reported, never loaded
+                    yield pd.DataFrame([(*file, None, None, f"{type(exc).__name__}: {exc}")], columns=columns)
+                    continue
+                rows = _feed_rows(content, required[feed])
+                while chunk := [(*file, *row, None) for row in islice(rows, CHUNK_ROWS)]:
+                    yield pd.DataFrame(chunk, columns=columns)
+
+    n = max(uploads.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = uploads.select("path", "feed", "received_at", "content").repartition(n, "path")
+    return spread.mapInPandas(decode, SHEET_ROWS_SCHEMA)
+
+
 def workbook_cells(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("kind") == "cell").select("path", "feed", "row_num", "column_name", "value")
 
