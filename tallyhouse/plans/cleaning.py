@@ -34,7 +34,8 @@ from tallyhouse.sources.feeds import (
     distinct_rows,
     read_feed,
 )
-from tallyhouse.session import scratch_path
+from tallyhouse.session import scratch_path, stored_path
+from tallyhouse.sources.warehouse_store import Warehouse
 
 FILE_TAIL = ["file_time", "file_name", "row_num"]
 
@@ -311,8 +312,11 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def _clean_and_stage(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
+    """Store the clean feed as the current version of its staged table; readers never see half a version."""
     clean = CLEANERS[spec.name](read_feed(spark, data_dir, spec))
-    return stage_table(clean, scratch_path(spark, f"staged-{spec.name}"))
+    staged = Warehouse(spark, stored_path(spark, data_dir, "staged-feeds"))
+    staged.replace(spec.name, clean)
+    return staged.current(spec.name, clean.schema)
 
 
 def clean_transactions_feed(spark: SparkSession, data_dir: str) -> DataFrame:

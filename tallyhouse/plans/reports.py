@@ -211,13 +211,3 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.reorder_alerts(_t(spark, data_dir))
-
-
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price periods of every product, merged into a stored history table."""
-    from tallyhouse.plans.cleaning import stage_table
-    from tallyhouse.plans.warehouse import Feeds
-    from tallyhouse.session import scratch_path
-
-    periods = inventory.price_periods(Feeds(spark, data_dir).inventory)
-    return stage_table(periods, scratch_path(spark, "price-history"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,3 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_path(spark: SparkSession, data_dir: str, label: str) -> str:
+    """The folder of one stored table for ``data_dir``: the same in every run of this application."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/tallyhouse/{label}-{source}"

@@ -194,15 +194,13 @@ class Warehouse:
 
     # ------------------------------------------------------ consumed files
     def loaded_files(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.root}/_loaded_files")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _FILES_SCHEMA)
-            raise
+        return self.rows("loaded_files", _FILES_SCHEMA)
 
     def record_loaded_files(self, files: DataFrame) -> None:
-        """Record (feed, file_name) pairs as consumed; written after the facts commit."""
-        files.select("feed", "file_name", F.current_timestamp().alias("loaded_at")).write.mode(
-            "append"
-        ).parquet(f"{self.root}/_loaded_files")
+        """Record (feed, file_name) pairs as consumed; part of the load's commit inside ``transaction``."""
+        self.append_rows("loaded_files", files.select("feed", "file_name", F.current_timestamp().alias("loaded_at")))
+
+    def unread(self, raw: DataFrame, feed: str) -> DataFrame:
+        """Rows of ``raw`` whose file is not recorded for ``feed`` yet."""
+        known = self.loaded_files().filter(F.col("feed") == feed).select(F.col("file_name").alias("known_file"))
+        return raw.join(known, F.col("file_name").eqNullSafe(F.col("known_file")), "left_anti")
