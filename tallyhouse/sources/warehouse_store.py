@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tallyhouse.schemas import SIDE_TABLES, TABLES
 
+PARTS_PER_MERGE = 20
+
 _COMMIT_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -192,6 +194,31 @@ class Warehouse:
         self.schemas.setdefault(name, rows.schema)
         return self.append(name, rows, tag)
 
+    # ------------------------------------------------- state kept as parts
+    def _parts(self, name: str, schema: StructType) -> tuple[DataFrame, int]:
+        """The last merged version of a state table with all parts added since, and the number of parts."""
+        merged_at = self.latest_tag(name) or ""
+        paths = [p for p in self.committed_paths(f"{name}_parts") if (self.tag_of(p) or "") > merged_at]
+        whole = self.current(name, schema)
+        return (whole.unionByName(self.spark.read.schema(schema).parquet(*paths)) if paths else whole), len(paths)
+
+    def add_part(
+        self, name: str, part: DataFrame, merge: Callable[[DataFrame], DataFrame], tag: str
+    ) -> None:
+        """Add one step's share to a state table.
+
+        Only the share is written. Every ``PARTS_PER_MERGE`` steps the parts are
+        merged into a new version, so readers never have more than that to merge.
+        """
+        self.append_rows(f"{name}_parts", part, tag)
+        rows, n = self._parts(name, part.schema)
+        if n >= PARTS_PER_MERGE:
+            self.replace(name, merge(rows), tag)
+
+    def merged(self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The state table that all parts add up to."""
+        return merge(self._parts(name, schema)[0])
+
     # ------------------------------------------------------ consumed files
     def loaded_files(self) -> DataFrame:
         return self.rows("loaded_files", _FILES_SCHEMA)
