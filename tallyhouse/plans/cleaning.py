@@ -306,8 +306,8 @@ def feed_rejects(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a staged table (replacing what was there) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a staged table to a new folder and return it read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -353,8 +353,9 @@ def staged_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for spec in (TRANSACTIONS, SALES, INVENTORY):
         clean = stage_table(CLEANERS[spec.name](read_feed(spark, data_dir, spec)), f"{root}/{spec.name}.parquet")
-        write_staged_csv(clean, f"{root}/{spec.name}.csv")
-        back = read_staged_csv(spark, f"{root}/{spec.name}.csv", clean.schema)
+        handed_over = stored_path(spark, data_dir, f"staged-csv-{spec.name}")
+        write_staged_csv(clean, handed_over)
+        back = read_staged_csv(spark, handed_over, clean.schema)
 
         def blank_as_null(df: DataFrame) -> DataFrame:
             return df.select(

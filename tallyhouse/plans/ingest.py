@@ -29,7 +29,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the first sheet of every upload; unreadable files go to a quarantine table."""
     root = scratch_path(spark, "workbooks")
     decoded = stage_table(decode_workbooks(read_table(spark, data_dir, "raw_workbooks")), f"{root}/decoded")
-    workbook_errors(decoded).write.mode("overwrite").parquet(f"{root}/quarantine")
+    workbook_errors(decoded).write.parquet(f"{root}/quarantine")
     return workbook_cells(decoded)
 
 

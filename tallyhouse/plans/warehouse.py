@@ -22,6 +22,7 @@ side only after measuring it below the broadcast threshold.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from tallyhouse.schemas import (
     TABLES,
     WIDTHS,
 )
+from tallyhouse.session import run_together, scratch_path
 from tallyhouse.sources.feeds import INVENTORY, ORDER_COLS, SALES, TRANSACTIONS, read_feed
 
 INT_MAX = 2147483647
@@ -343,15 +345,23 @@ class Feeds:
         return self._get("inventory", clean_inventory, INVENTORY)
 
 
+DATE_COLUMNS = {"transactions": "date", "sales_funnel": "stage_date", "inventory": "date"}
+
+
+def load_dates(tables: dict[str, DataFrame], clean: Mapping[str, DataFrame], append) -> None:
+    """Extend the calendar, which the facts share, by the dates of all ``clean`` feeds."""
+    dates = [clean[f].select(F.col(c).alias("full_date")) for f, c in DATE_COLUMNS.items() if f in clean]
+    if dates:
+        tables["dim_date"] = append("dim_date", extend_dim_date(tables["dim_date"], *dates))
+
+
 def load_transactions(tables: dict[str, DataFrame], clean_txn: DataFrame, append) -> DataFrame:
-    """Extend date, account, vendor and category, then append unseen transactions.
+    """Extend account, vendor and category, then append unseen transactions. The dates must be loaded.
 
     ``tables`` maps names to the stored tables and is updated in place;
     ``append(name, rows)`` persists new rows and returns the table as stored.
     Returns the rejects.
     """
-    dates = clean_txn.select(F.col("date").alias("full_date"))
-    tables["dim_date"] = append("dim_date", extend_dim_date(tables["dim_date"], dates))
     tables["dim_account"] = append("dim_account", extend_dim_account(tables["dim_account"], clean_txn))
     tables["dim_vendor"] = append("dim_vendor", extend_dim_vendor(tables["dim_vendor"], clean_txn))
     tables["dim_category"] = append(
@@ -363,9 +373,7 @@ def load_transactions(tables: dict[str, DataFrame], clean_txn: DataFrame, append
 
 
 def load_sales(tables: dict[str, DataFrame], clean_leads: DataFrame, append) -> DataFrame:
-    """Extend dates and customers, then append unseen leads (remarks are not loaded)."""
-    dates = clean_leads.select(F.col("stage_date").alias("full_date"))
-    tables["dim_date"] = append("dim_date", extend_dim_date(tables["dim_date"], dates))
+    """Extend customers, then append unseen leads (remarks are not loaded)."""
     tables["dim_customer"] = append(
         "dim_customer", extend_dim_customer(tables["dim_customer"], clean_leads)
     )
@@ -375,9 +383,7 @@ def load_sales(tables: dict[str, DataFrame], clean_leads: DataFrame, append) ->
 
 
 def load_inventory(tables: dict[str, DataFrame], clean_moves: DataFrame, append) -> DataFrame:
-    """Extend dates and products, then append unseen moves."""
-    dates = clean_moves.select(F.col("date").alias("full_date"))
-    tables["dim_date"] = append("dim_date", extend_dim_date(tables["dim_date"], dates))
+    """Extend products, then append unseen moves. The dates must be loaded."""
     tables["dim_product"] = append(
         "dim_product", extend_dim_product(tables["dim_product"], clean_moves)
     )
@@ -386,7 +392,7 @@ def load_inventory(tables: dict[str, DataFrame], clean_moves: DataFrame, append)
     return rejects
 
 
-def stage_feeds(spark: SparkSession, data_dir: str, staging: str) -> dict[str, DataFrame]:
+def stage_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Clean the three raw feeds once and write them as staged Parquet tables.
 
     The load reads each clean feed five or more times (dimensions, fact,
@@ -394,12 +400,11 @@ def stage_feeds(spark: SparkSession, data_dir: str, staging: str) -> dict[str, D
     """
     from tallyhouse.plans.cleaning import stage_table
 
+    staging = scratch_path(spark, "staged-feeds")
     feeds = Feeds(spark, data_dir)
-    return {
-        "transactions": stage_table(feeds.transactions, f"{staging}/transactions"),
-        "sales_funnel": stage_table(feeds.sales, f"{staging}/sales_funnel"),
-        "inventory": stage_table(feeds.inventory, f"{staging}/inventory"),
-    }
+    clean = {"transactions": feeds.transactions, "sales_funnel": feeds.sales, "inventory": feeds.inventory}
+    staged = run_together(spark, [partial(stage_table, df, f"{staging}/{name}") for name, df in clean.items()])
+    return dict(zip(clean, staged, strict=True))
 
 
 class LoadInterrupted(RuntimeError):
@@ -409,12 +414,14 @@ class LoadInterrupted(RuntimeError):
 def run_loads(
     wh, clean: Mapping[str, DataFrame], tag: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
-    """Run the three loads in order against a stored warehouse; returns this run's rejects.
-
-    Dimensions are committed and read back before the fact that uses them,
-    so a restart after any table write resumes where the load stopped: every
-    append is anti-joined against what is stored. ``stop_after`` stops the
-    run after that many committed writes (to rehearse a failure).
+    """Load the clean feeds into a stored warehouse; returns this run's rejects.
+
+    The feeds share only the calendar, which comes first; then they load side
+    by side. Dimensions are committed and read back before the fact that uses
+    them, so a restart after any table write resumes where the load stopped:
+    every append is anti-joined against what is stored. ``stop_after`` loads
+    the feeds one by one and stops after that many committed writes (to
+    rehearse a failure).
     """
     tables = wh.tables()
     writes = [0]
@@ -426,18 +433,11 @@ def run_loads(
         writes[0] += 1
         return wh.table(name)
 
-    rejects = []
-    for feed, loader in (
-        ("transactions", load_transactions),
-        ("sales_funnel", load_sales),
-        ("inventory", load_inventory),
-    ):
-        if feed in clean:
-            rejects.append(loader(tables, clean[feed], append))
-    out = rejects[0] if rejects else empty(wh.spark, "load_rejects")
-    for r in rejects[1:]:
-        out = out.unionByName(r)
-    return out
+    load_dates(tables, clean, append)
+    loaders = {"transactions": load_transactions, "sales_funnel": load_sales, "inventory": load_inventory}
+    loads = [partial(load, tables, clean[feed], append) for feed, load in loaders.items() if feed in clean]
+    rejects = run_together(wh.spark, loads) if stop_after is None else [load() for load in loads]
+    return reduce(DataFrame.unionByName, rejects, empty(wh.spark, "load_rejects"))
 
 
 def load_into(spark: SparkSession, data_dir: str, root: str):
@@ -445,7 +445,7 @@ def load_into(spark: SparkSession, data_dir: str, root: str):
     from tallyhouse.sources.warehouse_store import Warehouse
 
     wh = Warehouse(spark, root)
-    clean = stage_feeds(spark, data_dir, f"{root}/_staged")
+    clean = stage_feeds(spark, data_dir)
     rejects = run_loads(wh, clean)
     wh.append("load_rejects", rejects)
     return wh
@@ -460,7 +460,6 @@ def loaded_warehouse(spark: SparkSession, data_dir: str):
     Reports read committed tables, like any reader of a production warehouse;
     the load runs once per input folder and application.
     """
-    from tallyhouse.session import scratch_path
     from tallyhouse.sources.warehouse_store import Warehouse
 
     key = (spark.sparkContext.applicationId, data_dir)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 #: Keeps the state of streams on disk, not in executor memory.
@@ -62,3 +65,9 @@ def stored_path(spark: SparkSession, data_dir: str, label: str) -> str:
     """The folder of one stored table for ``data_dir``: the same in every run of this application."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/tallyhouse/{label}-{source}"
+
+
+def run_together(spark: SparkSession, jobs: Sequence[Callable]) -> list:
+    """Run independent jobs at the same time, so that small ones share the cluster; their results in order."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]

@@ -14,6 +14,7 @@ incremental loads skip files that are already in the warehouse.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
@@ -52,6 +53,7 @@ class Warehouse:
         self.schemas = dict(schemas or {**TABLES, **SIDE_TABLES})
         self._commits: list[tuple[str, str]] | None = None
         self._pending: list[tuple[str, str, str]] | None = None
+        self._committing = threading.Lock()
 
     # ------------------------------------------------------------ commit log
     def _log(self) -> list[tuple[str, str]]:
@@ -102,8 +104,10 @@ class Warehouse:
             self._pending.append((name, batch, path))
             return
         record = self.spark.createDataFrame([(name, batch, path, dt.datetime.now())], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._log().append((name, path))
+        # Tables may be written side by side, but Spark allows one writer at a time per folder.
+        with self._committing:
+            record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+            self._log().append((name, path))
 
     def committed_paths(self, table: str) -> list[str]:
         """Committed batches of a table, plus this handle's own uncommitted ones."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql.types import StructType
 from rows import LEADS, MOVES, TXN, lead, move, raw, txn
 
 from tallyhouse.plans.cleaning import clean_inventory, clean_sales, clean_transactions, feed_rejects
 from tallyhouse.sources.feeds import distinct_rows
+from tallyhouse.sources.staged_csv import read_staged_csv, write_staged_csv
 
 
 def test_first_row_in_file_order_wins_across_partitions(spark):
@@ -80,3 +82,11 @@ def test_reject_reasons_follow_feed_order(spark):
              move(move_id="M3", quantity="0"), move(move_id="M4"), move(move_id="M4", file=2)]
     got = {(r.record_id, r.reason) for r in feed_rejects(raw(spark, MOVES, moves), MOVES).collect()}
     assert got == {("M1", "bad_date"), ("M2", "bad_move_type"), ("M3", "bad_quantity"), ("M4", "duplicate_id")}
+
+
+def test_staged_csv_is_replaced_by_the_next_write(spark, tmp_path):
+    texts = ['a, "quoted"\nline', " padded ", "Zürich"]
+    for rows in (["old"], texts):
+        write_staged_csv(spark.createDataFrame([(t,) for t in rows], "note string"), f"{tmp_path}/notes")
+    back = read_staged_csv(spark, f"{tmp_path}/notes", StructType().add("note", "string"))
+    assert sorted(r["note"] for r in back.collect()) == sorted(texts)
