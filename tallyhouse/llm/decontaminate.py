@@ -1,10 +1,9 @@
 """Find documents that hold benchmark items, copied or edited.
 
-Short word sequences of the items serve as seeds. One pass over the corpus
-counts them, and of every few neighbouring seeds the rarest is kept, so that
-any longer copied stretch still holds one. A second pass looks the kept seeds
-up in each document and aligns the words around each hit with the item, which
-also scores copies with changed, missing or added words.
+All short word sequences of the items serve as seeds, since an edit can break
+any of them. The words around each seed found in a document are aligned with
+the item, which also scores copies with changed, missing or added words. Places
+that share too few words with the item to reach the score are passed over.
 
 A benchmark is small next to a corpus, so its items travel to the tasks. A
 large one is handled in blocks of bounded size, one after another.
@@ -23,8 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import map_batches, table
 
-SEED_WORDS = 4
-SEED_WINDOW = 5
+SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5
 BLOCK_BYTES = 8_000_000
@@ -48,15 +46,14 @@ def seed_codes(codes: np.ndarray) -> np.ndarray:
 
 
 class SeedIndex:
-    """Looks up the seeds of some items in documents. ``chosen`` has the seed places of each item."""
+    """Looks up the seeds of some items in documents."""
 
-    def __init__(self, items: list[str], chosen: list[list[int]] | None = None):
+    def __init__(self, items: list[str]):
         self.items = [word_codes(t) for t in items]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for i, codes in enumerate(self.items):
-            seeds = seed_codes(codes)
-            for place in range(len(seeds)) if chosen is None else chosen[i]:
-                self.places[int(seeds[place])].append((i, place))
+            for place, seed in enumerate(seed_codes(codes).tolist()):
+                self.places[seed].append((i, place))
         self.known = np.zeros(1 << 22, bool)
         self.known[np.fromiter(self.places, np.uint64, len(self.places)) >> np.uint64(42)] = True
 
@@ -88,9 +85,9 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), max(end - best // MATCH, 0), end
 
 
-def _regions(diagonals: list[int], length: int) -> Iterator[tuple[int, int]]:
-    """Stretches of the document around hits that could belong to one copy of the item."""
-    slack = length // 4 + SEED_WORDS
+def _regions(diagonals: list[int], length: int, least: float) -> Iterator[tuple[int, int]]:
+    """Stretches of the document around hits, wide enough for any alignment that scores ``least``."""
+    slack = int(MATCH * length * (1 - least)) + 1
     diagonals = sorted(diagonals)
     first = last = diagonals[0]
     for d in [*diagonals[1:], None]:
@@ -100,39 +97,16 @@ def _regions(diagonals: list[int], length: int) -> Iterator[tuple[int, int]]:
         last = d
 
 
-def _rarest(counts: np.ndarray) -> list[int]:
-    """Of every ``SEED_WINDOW`` neighbouring seeds, the place of the one seen least."""
-    windows = max(len(counts) - SEED_WINDOW + 1, 1)
-    return sorted({i + int(counts[i : i + SEED_WINDOW].argmin()) for i in range(windows)}) if len(counts) else []
-
-
 def _block_matches(docs: DataFrame, items: list[tuple[int, str]], least: float) -> DataFrame:
     texts = [t for _, t in items]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, seen = SeedIndex(texts), defaultdict(int)
-        for batch in batches:
-            for text in batch.column(0):
-                for _, found in index.hits(word_codes(text.as_py() or "")):
-                    for key in found:
-                        seen[key] += 1
-        keys = np.array(list(seen), np.int32).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(list(seen.values()), pa.int64())],
-            names=["item", "place", "n"],
-        )
-
-    counts = [np.zeros(max(len(t.split()) - SEED_WORDS + 1, 0), np.int64) for t in texts]
-    counted = docs.select("text").mapInArrow(count, "item int, place int, n bigint")
-    for r in counted.groupBy("item", "place").agg(F.sum("n").alias("n")).collect():
-        counts[r["item"]][r["place"]] = r["n"]
-    chosen = [_rarest(c) for c in counts]
     ids = [i for i, _ in items]
 
     state: dict[str, SeedIndex] = {}
 
     def rows(batch: pa.RecordBatch) -> dict:
-        index = state.setdefault("index", SeedIndex(texts, chosen))
+        if not state:
+            state["index"] = SeedIndex(texts)
+        index = state["index"]
         out: dict[str, list] = {n: [] for n in ("doc_id", "item_id", "score", "first_word", "end_word")}
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             codes = word_codes(text.as_py() or "")
@@ -142,9 +116,12 @@ def _block_matches(docs: DataFrame, items: list[tuple[int, str]], least: float)
                     diagonals[item].append(at - place)
             for item, places in diagonals.items():
                 best = (0.0, 0, 0)
-                for start, stop in _regions(places, len(index.items[item])):
+                wanted = index.items[item]
+                for start, stop in _regions(places, len(wanted), least):
                     start = max(start, 0)
-                    score, first, end = align(index.items[item], codes[start:stop])
+                    if np.isin(wanted, codes[start:stop]).mean() < least:
+                        continue
+                    score, first, end = align(wanted, codes[start:stop])
                     best = max(best, (score, start + first, start + end))
                 if best[0] >= least:
                     for name, value in zip(out, (doc_id.as_py(), ids[item], *best), strict=True):
@@ -161,7 +138,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = LEAS
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. ``score`` is 1 for a full copy; rows
     start at ``least``. Null and empty texts match nothing, nor do items with
-    fewer than four words. Repeated items count once.
+    fewer than three words. Repeated items count once.
     """
     items = benchmark.select("item_id", "text").filter("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -86,6 +86,23 @@ def test_copied_and_edited_benchmark_items_are_found(spark):
     assert none.count() == 0
 
 
+def test_heavily_edited_benchmark_items_are_found(spark):
+    """Each copy has changed words at even distances, and scores above the threshold."""
+    items = [(i, " ".join(prose(i, 40))) for i in range(400, 420)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        step = 4 + i % 5
+        words[i % step :: step] = [f"new{n}" for n in range(len(words[i % step :: step]))]
+        texts.append((i, " ".join([*prose(i + 50, 60), *words, *prose(i + 90, 60)])))
+    stretched = items[0][1].split()
+    stretched[15:15] = prose(7, 18)
+    texts.append((500, " ".join(stretched)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.benchmark_matches(frame(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items} | {(500, 400)}
+
+
 def test_repeated_passages_keep_their_first_copy(spark):
     passage = ". ".join(" ".join(prose(i, 12)) for i in range(70, 75)) + "."
     own = [" ".join(prose(i, 40)) + "." for i in range(80, 84)]
