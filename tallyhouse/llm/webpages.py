@@ -30,6 +30,8 @@ INLINE = frozenset(
     " strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What a head may hold. Anything else ends it, since its end tag can be left out.
+HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Starting one of these ends an open element of its group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -57,15 +59,22 @@ class _Element:
     hidden: bool
     main: bool
     number: int
+    words: float = 0.0
+    wrapper: float = 0.0
 
 
 @dataclass
 class Block:
-    """A stretch of text between block-level tags."""
+    """A stretch of text between block-level tags.
+
+    ``wrapper`` is the part of ``score`` that comes from boilerplate words on
+    elements around the block's article.
+    """
 
     score: float
     main: bool
     element: int
+    wrapper: float
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -82,6 +91,8 @@ class PageParser(HTMLParser):
         self.block: Block | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag not in INLINE:
             self.block = None
         if tag in VOID:
@@ -99,6 +110,9 @@ class PageParser(HTMLParser):
         parent = self.open[-1]
         score = parent.score
         main = parent.main
+        words_score, wrapper = parent.words, parent.wrapper
+        if tag in ("article", "main"):
+            wrapper = words_score
         if tag in ("article", "main"):
             score += 0 if main else ELEMENT_SCORE[tag]
             main = True
@@ -106,12 +120,13 @@ class PageParser(HTMLParser):
             score += ELEMENT_SCORE.get(tag, 0)
         if attrs and tag not in ("html", "body"):
             words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
-            if words & BOILERPLATE_WORDS:
+            if words & BOILERPLATE_WORDS and tag != "main":
                 score += WORD_SCORE
+                words_score += WORD_SCORE
             elif words & CONTENT_WORDS:
                 score += CONTENT_WORD_SCORE
         number = parent.number if tag in INLINE or tag in CLOSES else self.count
-        self.open.append(_Element(tag, score, parent.hidden or tag in HIDDEN, main, number))
+        self.open.append(_Element(tag, score, parent.hidden or tag in HIDDEN, main, number, words_score, wrapper))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -123,16 +138,25 @@ class PageParser(HTMLParser):
             if tag in INLINE and self.open[i].tag in BARRIERS:
                 break
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Close the head if it is the innermost open element, or ``anywhere`` among the open ones."""
+        for i in range(1, len(self.open)) if anywhere else [len(self.open) - 1]:
+            if self.open[i].tag == "head":
+                self._close(i)
+                break
+
     def _close(self, at: int) -> None:
         self.links -= sum(e.tag == "a" for e in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._end_head()
         inside = self.open[-1]
         if inside.hidden:
             return
         if self.block is None:
-            self.block = Block(inside.score, inside.main, inside.number)
+            self.block = Block(inside.score, inside.main, inside.number, inside.wrapper)
             self.blocks.append(self.block)
         self.block.text.append(data)
         if self.links:
@@ -179,12 +203,29 @@ def content_side(toward: list[float], edges: list[tuple[int, int, float]]) -> li
             room[b][a] += flow
 
 
+def _shared_wrapper(blocks: list[tuple[Block, str]]) -> float:
+    """The score that boilerplate words around all articles of a page take from them, if they hold its main text.
+
+    Such words describe the layout, as in ``class="content no-sidebar"``. Where
+    more text stands outside, the articles may be a list of related ones.
+    """
+    articles = [(b, t) for b, t in blocks if b.main and b.score - b.wrapper > 0]
+    shared = max((b.wrapper for b, _ in articles), default=0.0)
+    inside = sum(len(t) for b, t in articles if b.wrapper == shared)
+    outside = sum(len(t) - b.linked for b, t in blocks if not b.main and b.score >= 0)
+    return shared if inside > outside else 0.0
+
+
 def main_text(html: str | None) -> str:
     """The text of the page's article, its blocks joined by single spaces; empty if there is none."""
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
     blocks = [(b, t) for b in parser.blocks if (t := " ".join("".join(b.text).split()))]
+    shared = _shared_wrapper(blocks)
+    for b, _ in blocks:
+        if b.main:
+            b.score -= shared
     has_main = any(b.main and b.score > 0 for b, _ in blocks)
     toward: list[float] = []
     groups: list[list[str]] = []

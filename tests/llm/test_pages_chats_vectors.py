@@ -25,6 +25,23 @@ def test_main_text_of_a_page():
     assert main_text(PAGE) == "Café & bar The first paragraph, with bold and a link. Short. And the last one."
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    story = "The body starts here, although nothing has ended the head before it."
+    for start in ("<body><p>", "<p>", "<br>", "", "<noscript><link href='a'><body><p>"):
+        assert main_text(f"<html><head><title>T</title><meta charset='utf-8'>{start}{story}") == story
+    assert main_text(PAGE.replace("</head>", "")) == main_text(PAGE)
+
+
+def test_words_on_a_wrapper_do_not_hide_the_article():
+    whole = main_text(PAGE)
+    for tag in ("div", "main"):
+        wrapped = PAGE.replace("<body>", f'<body><{tag} class="content no-sidebar">').replace("</body>", f"</{tag}></body>")
+        assert main_text(wrapped) == whole
+    story = "<div><p>" + "A long story that stands in no article element. " * 9 + "</p></div>"
+    related = '<div class="related"><article><p>Another story that you may want to read.</p></article></div>'
+    assert main_text(story + related) == main_text(story) != ""
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, "a"), (2, "u", "", "b"), (3, "u", "<p>" * 3000 + "x", "c"), (4, "u", "<article><p>cut of", "d")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
