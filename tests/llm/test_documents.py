@@ -114,6 +114,26 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert found[1]["text"] == texts[0][1] and found[900]["text"] is None and len(found) == len(texts)
 
 
+def test_repeats_are_cut_to_the_word(spark):
+    """Copies that start and end inside sentences, a short line, and words that repeat themselves."""
+    long = prose(600, 90)
+    long[20] += "."
+    long[70] += "."
+    part = " ".join(long[3:61])
+    own = [" ".join(prose(i, 12)) for i in range(610, 616)]
+    texts = [
+        (1, f"{own[0]} {' '.join(long)}\nAll rights reserved.\n}}\n{own[1]}"),
+        (2, f"{own[2]} {part} {own[3]}\nall  rights reserved.\n}}\n{own[4]}"),
+        (3, f"{own[5]} {' '.join(long[10:39])} end"),
+        (4, "so " * 100),
+        *ODD_TEXTS[:4],
+    ]
+    found = {r["doc_id"]: r["text"] for r in repeats.without_repeats(frame(spark, texts)).collect()}
+    assert found[1] == texts[0][1] and found[3] == texts[2][1]
+    assert found[2] == f"{own[2]} {own[3]}\n}}\n{own[4]}"
+    assert found[4] == "so "
+
+
 #: Invented; the card and account numbers are the usual examples.
 PRIVATE = "mail a.b@c.de, or call +49 (30) 123456-7; card 4111 1111 1111 1111, not 4111 1111 1111 1112; " \
           "host 10.0.0.1, not 10.0.0.256; account GB82 WEST 1234 5698 7654 32."
