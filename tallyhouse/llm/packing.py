@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, capacity: int, vocabulary: str) -> DataFrame:
 
     def rows(batch: pa.RecordBatch) -> Iterator[dict]:
         base = TaskContext.get().partitionId() << 33
-        encode = encoder(vocabulary).encode
+        encode = encoder(vocabulary).encode_document
         names = ("row", "doc_id", "piece", "start", "length", "ids")
         out: dict[str, list] = {n: [] for n in names}
         size = 0

@@ -18,7 +18,10 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes and decodes texts; the vocabulary's special tokens in a text are ordinary text.
+    """Encodes and decodes texts.
+
+    ``encode`` takes the vocabulary's special tokens in a text for ordinary
+    text, ``encode_document`` gives each its own id.
 
     Reads a ``tokenizers`` vocabulary file and runs its merges in ``tiktoken``,
     which gives the same ids in a quarter of the time.
@@ -29,7 +32,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         vocabulary = Tokenizer.from_file(path)
-        special = {t.content for t in vocabulary.get_added_tokens_decoder().values()}
+        special = {t.content: i for i, t in vocabulary.get_added_tokens_decoder().items()}
         byte_of = {c: b for b, c in enumerate(_byte_characters())}
         ranks = {
             bytes(byte_of[c] for c in token): i
@@ -37,11 +40,14 @@ class Encoder:
             if token not in special
         }
         self.size = vocabulary.get_vocab_size()
-        self._merges = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._merges = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._merges.encode_ordinary(text), "<u4")
 
+    def encode_document(self, text: str) -> np.ndarray:
+        return np.array(self._merges.encode(text, allowed_special="all"), "<u4")
+
     def decode(self, ids: np.ndarray) -> str:
         return self._merges.decode(ids.tolist())
 

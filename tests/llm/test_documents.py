@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import decontaminate, neardup, packing, private, quality, repeats, sharding
 from tallyhouse.llm.frames import table
@@ -153,6 +154,19 @@ def test_personal_data_is_placed_confirmed_and_hidden(spark):
     assert hidden[900] is None and hidden[901] == ""
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_ids_equal_those_of_the_vocabulary_file():
+    whole, ours = Tokenizer.from_file(vocabulary_path()), encoder(vocabulary_path())
+    special = [t.content for t in whole.get_added_tokens_decoder().values()]
+    texts = [t or "" for _, t in ODD_TEXTS] + [" ".join(prose(3, 50)), "it's 12  é😀\n\n x \t"]
+    texts += [f"a {s} b{s}{s}\n {s[:-1]} {s.upper()}  {s}" for s in special]
+    assert special
+    for text in texts:
+        ids = ours.encode_document(text)
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert ours.decode(ids) == ours.decode(ours.encode(text)) == text
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_packing_keeps_every_token_in_full_sequences(spark):
     texts = [(i, " ".join(prose(i, 5 * (i % 60) + 1))) for i in range(300)] + [(300, " ".join(prose(9, 9000))), *ODD_TEXTS]
