@@ -905,3 +905,61 @@ REFERENCE_SQL.update(
         "vendor_amount_profile": VENDOR_AMOUNT_PROFILE_SQL,
     }
 )
+
+# ------------------------------------------------- margins, shortages, product sets, lead durations
+
+ISSUE_MARGINS_SQL = f"""WITH {LOADED_FACTS_SQL},
+seen AS (SELECT *, last_value(CASE WHEN move_type = 'IN' AND unit_price IS NOT NULL THEN {{'id': move_id, 'cost': unit_price}} END IGNORE NULLS)
+                   OVER (PARTITION BY product_name ORDER BY full_date, move_id ROWS UNBOUNDED PRECEDING) AS receipt
+         FROM move_loaded)
+SELECT move_id, product_name, full_date, quantity, unit_price, receipt.id AS receipt_move_id, receipt.cost AS unit_cost,
+       (quantity * (unit_price - receipt.cost))::DECIMAL(38,2) AS margin
+FROM seen WHERE move_type = 'OUT'"""
+
+OVERSOLD_PRICE_PERIODS_SQL = f"""WITH prices AS ({PRODUCT_PRICE_HISTORY_SQL}),
+levels AS ({DAILY_STOCK_LEVELS_SQL}),
+spells AS (SELECT *, count(*) FILTER (closing_stock >= 0) OVER (PARTITION BY product_name ORDER BY full_date) AS spell
+           FROM levels),
+back AS (SELECT product_name, spell, min(full_date) AS day FROM spells WHERE closing_stock >= 0 GROUP BY ALL),
+shortages AS (
+  SELECT s.product_name, min(full_date) AS shortage_from, any_value(back.day) AS shortage_to, min(closing_stock) AS lowest_stock
+  FROM spells s LEFT JOIN back ON back.product_name = s.product_name AND back.spell = s.spell + 1
+  WHERE closing_stock < 0 GROUP BY s.product_name, s.spell)
+SELECT s.product_name, shortage_from, period, unit_price, greatest(shortage_from, valid_from) AS overlap_from,
+       CASE WHEN shortage_to IS NOT NULL OR valid_to IS NOT NULL THEN least(shortage_to, valid_to) END AS overlap_to, lowest_stock
+FROM shortages s JOIN prices p ON p.product_name = s.product_name
+ AND greatest(shortage_from, valid_from) < least(coalesce(shortage_to, DATE '9999-01-01'), coalesce(valid_to, DATE '9999-01-01'))"""
+
+PRODUCTS_ISSUED_TOGETHER_SQL = f"""WITH {LOADED_FACTS_SQL},
+b AS (SELECT DISTINCT full_date, warehouse, product_name AS p FROM move_loaded WHERE move_type = 'OUT' AND warehouse IS NOT NULL),
+two AS (SELECT a.full_date, a.warehouse, [a.p, b.p] AS products
+        FROM b a JOIN b ON b.full_date = a.full_date AND b.warehouse = a.warehouse AND b.p > a.p),
+three AS (SELECT a.full_date, a.warehouse, list_append(products, b.p) AS products
+          FROM two a JOIN b ON b.full_date = a.full_date AND b.warehouse = a.warehouse AND b.p > products[2]),
+four AS (SELECT a.full_date, a.warehouse, list_append(products, b.p) AS products
+         FROM three a JOIN b ON b.full_date = a.full_date AND b.warehouse = a.warehouse AND b.p > products[3]),
+sets AS (SELECT products, count(*) AS baskets FROM (FROM two UNION ALL FROM three UNION ALL FROM four) GROUP BY 1),
+ranked AS (SELECT *, len(products)::INTEGER AS set_size,
+                  row_number() OVER (PARTITION BY len(products) ORDER BY baskets DESC, products)::INTEGER AS rank FROM sets)
+SELECT set_size, rank, products, baskets,
+       baskets / (SELECT count(*) FROM (SELECT DISTINCT full_date, warehouse FROM b))::DOUBLE AS basket_share
+FROM ranked WHERE rank <= 100"""
+
+TIME_TO_CLOSE_BY_SOURCE_SQL = f"""WITH cycles AS ({SALES_CYCLE_DAYS_SQL}), leads AS ({UPSERT_LEAD_LATEST_STAGE_SQL}),
+known AS (SELECT l.source, c.cycle_days IS NOT NULL AS closed,
+                 coalesce(c.cycle_days, date_diff('day', l.first_seen_date, (SELECT max(file_time)::DATE FROM raw_leads))) AS days
+          FROM leads l LEFT JOIN cycles c USING (lead_id)),
+counts AS (SELECT source, days, count(*) AS n, count(*) FILTER (closed) AS closed FROM known WHERE days >= 0 GROUP BY ALL),
+risk AS (SELECT *, SUM(n) OVER (PARTITION BY source ORDER BY days DESC)::BIGINT AS at_risk FROM counts)
+SELECT source, days::INTEGER AS days, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY source ORDER BY days) AS open_share
+FROM risk WHERE closed > 0"""
+
+REFERENCE_SQL.update(
+    {
+        "issue_margins": ISSUE_MARGINS_SQL,
+        "oversold_price_periods": OVERSOLD_PRICE_PERIODS_SQL,
+        "products_issued_together": PRODUCTS_ISSUED_TOGETHER_SQL,
+        "time_to_close_by_source": TIME_TO_CLOSE_BY_SOURCE_SQL,
+    }
+)
