@@ -355,16 +355,21 @@ def vendor_amount_profile(t: Tables) -> DataFrame:
     )
 
 
+def account_readings(raw: DataFrame) -> DataFrame:
+    """The valid balance readings of raw statement rows, with names, dates and numbers read as in cleaning."""
+    name = strip_ws("account")
+    return raw.select(
+        F.when(~is_missing_trimmed(name), title_of_trimmed(name)).alias("account_name"),
+        parse_date("date").alias("full_date"), parse_number("balance").alias("balance"), *ORDER_COLS,
+    ).filter("account_name is not null and full_date is not null and balance is not null")
+
+
 def month_end_balances(readings: DataFrame) -> DataFrame:
     """The last valid balance of each account and month, from raw statement readings.
 
     Of several readings for one date the last in file order counts.
     """
-    name = strip_ws("account")
-    valid = readings.select(
-        F.when(~is_missing_trimmed(name), title_of_trimmed(name)).alias("account_name"),
-        parse_date("date").alias("full_date"), parse_number("balance").alias("balance"), *ORDER_COLS,
-    ).filter("account_name is not null and full_date is not null and balance is not null")
+    valid = account_readings(readings)
     last = F.max_by("balance", F.struct("full_date", *ORDER_COLS))
     return valid.groupBy("account_name", F.date_format("full_date", "yyyy-MM").alias("yearmonth")).agg(
         F.round(last, 2).cast("decimal(38,2)").alias("balance")

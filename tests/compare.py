@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("raw_transactions", "raw_leads", "raw_stock_moves")
+RAW_TABLES = ("raw_transactions", "raw_leads", "raw_stock_moves", "raw_account_balances")
 
 
 def duck_rows(data_dir: str, sql: str, columns: list[str] | None = None) -> list[tuple]:
