@@ -1,8 +1,8 @@
 """The star schema as named catalog tables, for analysts and BI tools.
 
 Each table is an external Parquet table over the warehouse's own files, with one
-partition per committed batch. Nothing is copied: publishing after a load adds
-the new batches, and a write that never committed stays invisible.
+partition per committed batch. Nothing is copied. Once published, each later
+write to the warehouse shows at once, and one that never committed stays invisible.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tallyhouse.sources.warehouse_store import Warehouse
 
 
 def publish_tables(wh: Warehouse, database: str) -> None:
-    """Create the nine tables in ``database`` where absent, and add the batches they lack."""
+    """Create the nine tables in ``database`` where absent, with all rows stored now and later."""
     spark = wh.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/_catalog'")
     for name, schema in TABLES.items():
@@ -28,12 +28,7 @@ def publish_tables(wh: Warehouse, database: str) -> None:
             f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_batch string) USING parquet"
             f" PARTITIONED BY (load_batch) LOCATION '{wh.root}/{name}'"
         )
-        parts = " ".join(
-            f"PARTITION (load_batch = '{path.rstrip('/').rsplit('/', 1)[-1]}') LOCATION '{path}'"
-            for path in wh.committed_paths(name)
-        )
-        if parts:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+    wh.publish_in(database)
 
 
 def column_report(spark: SparkSession, database: str) -> DataFrame:

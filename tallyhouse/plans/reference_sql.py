@@ -779,17 +779,6 @@ SELECT 'fact_transactions' AS table_name, count(*) AS row_count, true AS content
 UNION ALL SELECT 'fact_sales_funnel', count(*), true FROM lead_loaded
 UNION ALL SELECT 'fact_inventory_moves', count(*), true FROM move_loaded"""
 
-RESUME_INTERRUPTED_LOAD_SQL = f"""WITH {WAREHOUSE_SQL}
-SELECT 'dim_date' AS table_name, count(*) AS row_count, true AS content_equal FROM dim_date_ref
-UNION ALL SELECT 'dim_category', count(*), true FROM dim_category_ref
-UNION ALL SELECT 'dim_vendor', count(*), true FROM dim_vendor_ref
-UNION ALL SELECT 'dim_account', count(*), true FROM dim_account_ref
-UNION ALL SELECT 'dim_customer', count(*), true FROM dim_customer_ref
-UNION ALL SELECT 'dim_product', count(*), true FROM dim_product_ref
-UNION ALL SELECT 'fact_transactions', count(*), true FROM txn_loaded
-UNION ALL SELECT 'fact_sales_funnel', count(*), true FROM lead_loaded
-UNION ALL SELECT 'fact_inventory_moves', count(*), true FROM move_loaded"""
-
 PUBLISH_REPORT_VIEWS_SQL = f"""WITH {INVENTORY_SQL}
 SELECT 'vw_monthly_cashflow' AS view_name, count(DISTINCT strftime(full_date, '%Y-%m')) AS row_count FROM txn_loaded
 UNION ALL SELECT 'vw_expense_by_category', count(DISTINCT (strftime(full_date, '%Y-%m'), category_name)) FROM txn_loaded WHERE txn_type = 'Expense' AND category_name IS NOT NULL
@@ -846,7 +835,6 @@ REFERENCE_SQL.update(
         "stage_transition_times": STAGE_TRANSITION_TIMES_SQL,
         "sales_cycle_days": SALES_CYCLE_DAYS_SQL,
         "incremental_file_batches_load": INCREMENTAL_FILE_BATCHES_LOAD_SQL,
-        "resume_interrupted_load": RESUME_INTERRUPTED_LOAD_SQL,
     }
 )
 

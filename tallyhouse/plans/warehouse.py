@@ -407,37 +407,24 @@ def stage_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return dict(zip(clean, staged, strict=True))
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised by ``run_loads`` when asked to stop after a number of table writes."""
-
-
-def run_loads(
-    wh, clean: Mapping[str, DataFrame], tag: str | None = None, stop_after: int | None = None
-) -> DataFrame:
+def run_loads(wh, clean: Mapping[str, DataFrame], tag: str | None = None) -> DataFrame:
     """Load the clean feeds into a stored warehouse; returns this run's rejects.
 
     The feeds share only the calendar, which comes first; then they load side
     by side. Dimensions are committed and read back before the fact that uses
     them, so a restart after any table write resumes where the load stopped:
-    every append is anti-joined against what is stored. ``stop_after`` loads
-    the feeds one by one and stops after that many committed writes (to
-    rehearse a failure).
+    every append is anti-joined against what is stored.
     """
     tables = wh.tables()
-    writes = [0]
 
     def append(name: str, rows: DataFrame) -> DataFrame:
-        if stop_after is not None and writes[0] >= stop_after:
-            raise LoadInterrupted(f"stopped before writing {name}")
         wh.append(name, rows, tag)
-        writes[0] += 1
         return wh.table(name)
 
     load_dates(tables, clean, append)
     loaders = {"transactions": load_transactions, "sales_funnel": load_sales, "inventory": load_inventory}
     loads = [partial(load, tables, clean[feed], append) for feed, load in loaders.items() if feed in clean]
-    rejects = run_together(wh.spark, loads) if stop_after is None else [load() for load in loads]
-    return reduce(DataFrame.unionByName, rejects, empty(wh.spark, "load_rejects"))
+    return reduce(DataFrame.unionByName, run_together(wh.spark, loads), empty(wh.spark, "load_rejects"))
 
 
 def load_into(spark: SparkSession, data_dir: str, root: str):

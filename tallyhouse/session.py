@@ -62,9 +62,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def stored_path(spark: SparkSession, data_dir: str, label: str) -> str:
-    """The folder of one stored table for ``data_dir``: the same in every run of this application."""
+    """The folder of one stored table for ``data_dir``.
+
+    It lies under ``spark.tallyhouse.storageDir``, where later applications find
+    it again. Without that setting it lies under the checkpoint folder and lasts
+    as long as the application.
+    """
+    root = spark.conf.get("spark.tallyhouse.storageDir", None) or f"{checkpoint_root(spark).rstrip('/')}/tallyhouse"
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/tallyhouse/{label}-{source}"
+    return f"{root.rstrip('/')}/{label}-{source}"
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable]) -> list:

@@ -95,6 +95,7 @@ class Warehouse:
                 )
                 records.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
                 self._log().extend((n, p) for n, _, p in pending)
+                self._show([(n, p) for n, _, p in pending])
         except BaseException:
             self._pending = None
             raise
@@ -108,6 +109,27 @@ class Warehouse:
         with self._committing:
             record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
             self._log().append((name, path))
+        self._show([(name, path)])
+
+    # --------------------------------------------------------- catalog tables
+    def publish_in(self, database: str) -> None:
+        """Keep the star-schema tables of ``database`` up to date from now on, also in later applications."""
+        self.append_rows("published_in", self.spark.createDataFrame([(database,)], "database string"))
+        self._show([(name, path) for name in TABLES for path in self.committed_paths(name)])
+
+    def _show(self, commits: list[tuple[str, str]]) -> None:
+        """Add committed batches to the catalog tables that this session knows."""
+        commits = [(name, path) for name, path in commits if name in TABLES]
+        if not commits or not self.committed_paths("published_in"):
+            return
+        databases = self.rows("published_in", StructType([StructField("database", StringType())])).distinct().collect()
+        for (database,) in databases:
+            for name in {n for n, _ in commits if self.spark.catalog.tableExists(f"`{database}`.`{n}`")}:
+                parts = " ".join(
+                    f"PARTITION (load_batch = '{path.rstrip('/').rsplit('/', 1)[-1]}') LOCATION '{path}'"
+                    for n, path in commits if n == name
+                )
+                self.spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS {parts}")
 
     def committed_paths(self, table: str) -> list[str]:
         """Committed batches of a table, plus this handle's own uncommitted ones."""

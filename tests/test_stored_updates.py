@@ -8,7 +8,7 @@ from rows import LEADS, MOVES, TXN, lead, move, raw, txn
 from tallyhouse.plans.batch_loads import load_new_files
 from tallyhouse.plans.leads import update_lead_states
 from tallyhouse.plans.price_history import update_price_history
-from tallyhouse.plans.warehouse import LoadInterrupted, run_loads
+from tallyhouse.plans.warehouse import run_loads
 from tallyhouse.plans.cleaning import clean_transactions
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.warehouse_store import Warehouse
@@ -57,10 +57,18 @@ def test_late_files_load_alone(spark, wh):
         assert sorted(r["txn_id"] for r in wh.table("fact_transactions").collect()) == ["A", "C", "D"]
 
 
-def test_stopped_load_keeps_finished_dimensions(spark, wh):
+def test_stopped_load_keeps_finished_dimensions(spark, wh, monkeypatch):
     clean = {TXN.name: clean_transactions(raw(spark, TXN, [txn(), txn(transaction_id="TXN2", account="Savings")]))}
-    with pytest.raises(LoadInterrupted):
-        run_loads(wh, clean, stop_after=2)
+    append = Warehouse.append
+
+    def fail_at_vendors(self, name, *args):
+        if name == "dim_vendor":
+            raise OSError("disk full, made up for the test")
+        return append(self, name, *args)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="disk full"):
+        broken.setattr(Warehouse, "append", fail_at_vendors)
+        run_loads(wh, clean)
     reopened = Warehouse(spark, wh.root)
     before = sorted(map(tuple, reopened.table("dim_account").collect()))
     assert len(before) == 2 and reopened.table("fact_transactions").count() == 0
