@@ -19,6 +19,9 @@ from tallyhouse.llm.frames import table
 
 CONTEXT_CHARS = 40
 CONTEXT_RAISE = 0.25
+#: How many matches have their places summed up together.
+CHUNK = 256
+PIECE = 1024
 
 
 def _digits(match: Column) -> Column:
@@ -96,24 +99,58 @@ ADDED_KINDS = (
 KINDS = BASE_KINDS + ADDED_KINDS
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(values: Column, start: Column) -> Column:
+    """The sums of an integer array up to each of its elements, counted from ``start``."""
+    first = F.struct(start.alias("at"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(
+        values, first,
+        lambda a, n: F.struct((a.at + n).alias("at"), F.concat(a.sums, F.array(a.at + n)).alias("sums")),
+        lambda a: a.sums,
+    )
+
+
+def _ends(lengths: Column) -> Column:
+    """Where each of many stretches in a row ends. Sums run within chunks, so no long array is copied per stretch."""
+    def chunks(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(CHUNK))
+        return F.transform(firsts, lambda i: F.slice(values, i, CHUNK))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda a, n: a + n))
+        return _with(_running_sums(totals, F.lit(0)), lambda sums: F.flatten(
+            F.transform(parts, lambda p, i: _running_sums(p, F.when(i == 0, 0).otherwise(F.get(sums, i - 1))))
+        ))
+
+    return _with(_with(lengths, chunks), joined)
+
+
 def find_spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order: an array of (kind, start, end, score), in code points, end exclusive."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     between = F.split(text, kind.pattern, -1)
-    lengths = F.transform(matches, lambda m, i: F.length(between[i]) + F.length(m))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
-    ends = F.aggregate(
-        lengths, first,
-        lambda a, n: F.struct((a.at + n).alias("at"), F.concat(a.ends, F.array(a.at + n)).alias("ends")),
-        lambda a: a.ends,
-    )
-    placed = F.arrays_zip(matches.alias("match"), ends.alias("end"))
+
+    def zipped(matches: Column) -> Column:
+        before = F.slice(between, 1, F.size(matches))
+        lengths = F.zip_with(before, matches, lambda b, m: F.length(b) + F.length(m))
+        return F.arrays_zip(matches.alias("match"), _ends(lengths).alias("end"))
+
+    placed = _with(found, zipped)
     confirmed = F.filter(placed, lambda s: kind.confirm(s["match"]))
 
-    def scored(s: Column) -> Column:
+    def scored(s: Column, pieces: Column) -> Column:
         start = s["end"] - F.length(s["match"])
         before = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.substring(text, before + 1, s["end"] - before + CONTEXT_CHARS))
+        length = s["end"] - before + CONTEXT_CHARS
+        at = F.floor(before / PIECE).cast("int")
+        two = F.concat(F.get(pieces, at), F.coalesce(F.get(pieces, at + 1), F.lit("")))
+        near = F.lower(F.when(
+            (F.size(pieces) > 0) & (length <= PIECE), F.substring(two, before - at * PIECE + 1, length)
+        ).otherwise(F.substring(text, before + 1, length)))
         raised = F.when(near.rlike(rf"\b({kind.context})"), CONTEXT_RAISE).otherwise(0.0)
         return F.struct(
             F.lit(kind.name).alias("kind"), start.alias("start"), s["end"].alias("end"),
@@ -123,7 +160,14 @@ def find_spans(text: Column, kind: Kind) -> Column:
     quick = {"email": "@", "phone": "+"}.get(kind.name)
     has = F.contains(text, F.lit(quick)) if quick else text.rlike("[0-9]")
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    return F.when(has, F.transform(confirmed, scored)).otherwise(none)
+    # Finding a place in a long text takes time in proportion to it, so a long one is first cut into pieces.
+    pieces = F.when(F.length(text) > 8 * PIECE, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), 0)).otherwise(
+        F.array().cast("array<string>")
+    )
+    some = _with(confirmed, lambda spans: F.when(
+        F.size(spans) > 0, _with(pieces, lambda p: F.transform(spans, lambda s: scored(s, p)))
+    ).otherwise(none))
+    return F.when(has, some).otherwise(none)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

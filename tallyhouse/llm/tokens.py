@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -11,6 +13,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this kind split a text into pieces before merging.
 PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: Runs of white space that are too long for the pattern, which remembers every character of a run.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """``path``, or the default vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -40,13 +45,28 @@ class Encoder:
             if token not in special
         }
         self.size = vocabulary.get_vocab_size()
+        self._special = tuple(special)
         self._merges = tiktoken.Encoding("corpus", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._merges.encode_ordinary(text), "<u4")
+        return self._encode(text, self._merges.encode_ordinary, ())
 
     def encode_document(self, text: str) -> np.ndarray:
-        return np.array(self._merges.encode(text, allowed_special="all"), "<u4")
+        return self._encode(text, lambda part: self._merges.encode(part, allowed_special="all"), self._special)
+
+    def _encode(self, text: str, encode: Callable[[str], list[int]], special: Iterable[str]) -> np.ndarray:
+        """``encode`` the text, but a long run of white space apart.
+
+        Such a run is one piece. Its last character goes with what follows, if that is text.
+        """
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            ends = run.end() == len(text) or any(text.startswith(s, run.end()) for s in special)
+            end = run.end() if ends else run.end() - 1
+            ids += encode(text[done : run.start()])
+            ids += self._merges._encode_single_piece(text[run.start() : end])
+            done = end
+        return np.array(ids + encode(text[done:]) if done else encode(text), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         return self._merges.decode(ids.tolist())

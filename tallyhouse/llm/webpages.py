@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,16 @@ WORD_SCORE, CONTENT_WORD_SCORE = -8, 1
 OUTSIDE_SCORE = -5
 LINK_SCORE = -4
 NEIGHBOUR_COST, ELEMENT_COST = 0.5, 1.0
+LEAST_FLOW = 1e-9
+#: Inside an article, these words of a name like ``related-work`` say nothing against a single paragraph or heading.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+MILD_WORDS = frozenset("header related share sharing discussion search form".split())
+
+
+def _mild(name: str) -> bool:
+    """Whether a class or id joins one of ``MILD_WORDS`` with other words, none of which is boilerplate."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & MILD_WORDS and words - BOILERPLATE_WORDS) and words & BOILERPLATE_WORDS <= MILD_WORDS
 
 
 @dataclass
@@ -90,6 +101,13 @@ class PageParser(HTMLParser):
         self.links = 0
         self.block: Block | None = None
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do; the parser raises on what it doesn't know."""
+        if self.rawdata.startswith("<![", i):
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else len(self.rawdata)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
             self._end_head(anywhere=tag == "body")
@@ -119,7 +137,10 @@ class PageParser(HTMLParser):
         elif not (tag == "header" and main):
             score += ELEMENT_SCORE.get(tag, 0)
         if attrs and tag not in ("html", "body"):
-            words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
+            names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.lower().split()]
+            if main and tag in TEXT_TAGS:
+                names = [n for n in names if not _mild(n)]
+            words = {w for n in names for w in re.split(r"[^a-z]+", n)}
             if words & BOILERPLATE_WORDS and tag != "main":
                 score += WORD_SCORE
                 words_score += WORD_SCORE
@@ -183,24 +204,35 @@ def content_side(toward: list[float], edges: list[tuple[int, int, float]]) -> li
     for a, b, cost in edges:
         add(a, b, cost, cost)
     while True:
-        came = {source: source}
+        # Distances from the source; all shortest paths are then filled in one go.
+        depth = {source: 0}
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             at = queue.popleft()
             for to, left in room[at].items():
-                if left > 1e-9 and to not in came:
-                    came[to] = at
+                if left > LEAST_FLOW and to not in depth:
+                    depth[to] = depth[at] + 1
                     queue.append(to)
-        if sink not in came:
-            return [i in came for i in range(len(toward))]
-        path, at = [], sink
-        while at != source:
-            path.append((came[at], at))
-            at = came[at]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in depth:
+            return [i in depth for i in range(len(toward))]
+        onward = [iter(list(r)) for r in room]
+        path = [source]
+        while path:
+            at = path[-1]
+            if at == sink:
+                flow = min(room[a][b] for a, b in pairwise(path))
+                for a, b in pairwise(path):
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                full = next(i for i, (a, b) in enumerate(pairwise(path)) if room[a][b] <= LEAST_FLOW)
+                del path[full + 1 :]
+                continue
+            for to in onward[at]:
+                if room[at][to] > LEAST_FLOW and depth.get(to) == depth[at] + 1:
+                    path.append(to)
+                    break
+            else:
+                path.pop()
 
 
 def _shared_wrapper(blocks: list[tuple[Block, str]]) -> float:

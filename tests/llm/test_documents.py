@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -135,25 +136,77 @@ def test_repeats_are_cut_to_the_word(spark):
     assert found[4] == "so "
 
 
+def plain_repeats(texts, least):
+    """Code points that the rules cut, word by word: runs of ``least`` words and shorter lines that stand earlier."""
+    seen, cut = set(), {i: set() for i, _ in texts}
+    for i, text in sorted(texts):
+        words = [(m.group().lower(), m.start()) for m in re.finditer(r"\S+", text)]
+        places = [at for _, at in words] + [len(text)]
+        runs = [(tuple(w for w, _ in words[j : j + least]), j, j + least) for j in range(len(words) - least + 1)]
+        line = [text.count("\n", 0, at) for _, at in words]
+        for number in set(line):
+            at = [j for j, n in enumerate(line) if n == number]
+            named = any(map(str.isalnum, "".join(words[j][0] for j in at)))
+            if len(at) < least and named:
+                runs.append((("line", *(words[j][0] for j in at)), at[0], at[-1] + 1))
+        for run, first, end in sorted(runs, key=lambda r: r[1]):
+            if run in seen:
+                cut[i] |= set(range(places[first], places[end]))
+            seen.add(run)
+    return cut
+
+
+def test_repeats_equal_brute_force(spark):
+    rng, texts = random.Random(12), []
+    parts = [prose(700 + i, rng.choice([2, 9, 20, 45])) for i in range(25)]
+    for i in range(60):
+        chosen = [p[rng.randrange(3) :] for p in rng.choices(parts, k=rng.randrange(1, 6))]
+        texts.append((i, "".join(" ".join(p) + rng.choice([" ", "\n", ". "]) for p in chosen)))
+    texts += [(100 + i, t) for i, t in texts[:20]] + [(130, " \n"), (131, " \n"), (132, "} }"), (133, "} }")]
+    found = {r["doc_id"]: r["removed"] or [] for r in repeats.without_repeats(frame(spark, texts), 12).collect()}
+    assert {i: {at for s in spans for at in range(s["start"], s["end"])} for i, spans in found.items()} == plain_repeats(texts, 12)
+    assert repeats.without_repeats(frame(spark, texts).limit(0)).count() == 0
+
+
 #: Invented; the card and account numbers are the usual examples.
 PRIVATE = "mail a.b@c.de, or call +49 (30) 123456-7; card 4111 1111 1111 1111, not 4111 1111 1111 1112; " \
           "host 10.0.0.1, not 10.0.0.256; account GB82 WEST 1234 5698 7654 32."
 
 
 def test_personal_data_is_placed_confirmed_and_hidden(spark):
-    docs = frame(spark, [(1, "é😀 " + PRIVATE), *ODD_TEXTS, (905, "a" * 200_000), (906, "1 " * 50_000)])
+    far = "é😀\n" * 5001
+    docs = frame(spark, [(1, "é😀 " + PRIVATE), *ODD_TEXTS, (905, "a" * 200_000), (906, "1 " * 50_000), (907, far + PRIVATE)])
     found = {r["doc_id"]: r["spans"] for r in private.personal_data(docs).collect()}
     text = "é😀 " + PRIVATE
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[1]] == [
         ("email", "a.b@c.de"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"),
         ("phone", "+49 (30) 123456-7"), ("iban", "GB82 WEST 1234 5698 7654 32"),
     ]
-    assert all(not spans for i, spans in found.items() if i != 1)
+    assert [(s["start"] - len(far) + 3, s["score"]) for s in found[907]] == [(s["start"], s["score"]) for s in found[1]]
+    assert all(not spans for i, spans in found.items() if i not in (1, 907))
     hidden = {r["doc_id"]: r["text"] for r in private.redact(docs).collect()}
     assert re.sub("[^0-9]", "", hidden[1]) == "4111111111111112" + "1000256"
     assert hidden[900] is None and hidden[901] == ""
 
 
+def test_many_numbers_take_seconds(spark):
+    numbers = [str(4111111111111111 + i) for i in range(100_000)]
+    docs = frame(spark, [(1, ", ".join(numbers))])
+    started = time.monotonic()
+    (spans,) = private.personal_data(docs).first()[1:]
+    cards = [s for s in spans if s["kind"] == "card"]
+    assert 9_000 < len(cards) < 11_000 and all(s["start"] % 18 == 0 and s["end"] - s["start"] == 16 for s in cards)
+    assert time.monotonic() - started < 30
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_long_white_space_has_the_ids_of_the_vocabulary_file():
+    whole, ours = Tokenizer.from_file(vocabulary_path()), encoder(vocabulary_path())
+    for text in ("a" + " " * 2_000_000 + "b", "x" + "\n" * 20_000 + " y" + "\t" * 20_000, " " * 20_000 + "<|endoftext|>"):
+        assert ours.encode_document(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert ours.decode(ours.encode(text)) == text
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_ids_equal_those_of_the_vocabulary_file():
     whole, ours = Tokenizer.from_file(vocabulary_path()), encoder(vocabulary_path())

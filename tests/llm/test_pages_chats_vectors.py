@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -92,3 +93,24 @@ def test_nearest_vectors_match_brute_force(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:4]
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == expected
+
+
+def test_unknown_declarations_are_skipped():
+    for odd in ("<![foo[ bar ]]>", "<!--[if IE]><p>Old</p><![endif]-->", "<![endif]-->", "<![if !IE]>"):
+        assert main_text(PAGE.replace("<p>Short.", f"<p>Short.{odd}")) == main_text(PAGE)
+    assert main_text("<article><p>Some text that stands before it.<![ x") == "Some text that stands before it."
+
+
+def test_names_of_paragraphs_do_not_hide_them():
+    for name in ('id="related-work"', 'class="text-share"'):
+        assert main_text(PAGE.replace("<p>The first", f"<p {name}>The first")) == main_text(PAGE)
+    assert main_text(PAGE.replace("<h1>Caf", '<h1 class="post-header">Caf')) == main_text(PAGE)
+    for name in ('class="share"', 'class="ad-text"', 'id="related"'):
+        assert "Short." not in main_text(PAGE.replace("<p>Short.", f"<p {name}>Short."))
+
+
+def test_pages_of_many_blocks_take_seconds():
+    story = "<p>A paragraph of the story, with enough words to count as one.</p><div class='ad'>Buy now</div>"
+    started = time.monotonic()
+    assert main_text("<article>" + story * 5000).count("A paragraph") == 5000
+    assert time.monotonic() - started < 10
