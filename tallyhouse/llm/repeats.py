@@ -8,6 +8,9 @@ are hashed, and the earliest place of every hash is found by a grouped minimum.
 
 Shorter lines, such as notices and menus, are no passages. They go when the
 whole line stands earlier.
+
+Documents whose whole text stands earlier need none of this. They are found by
+a digest and cut at once.
 """
 
 from __future__ import annotations
@@ -110,6 +113,15 @@ def _rows(parts: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, bool]])
         yield batch(held)
 
 
+def named_lines(words: Words, text: str, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each line of fewer than ``least`` words that has a letter or digit."""
+    firsts, ends = words.lines()
+    spans = zip(words.places[firsts].tolist(), words.places[ends].tolist(), strict=True)
+    named = np.array([any(map(str.isalnum, text[a:b])) for a, b in spans], bool)
+    kept = named & (ends - firsts < least)
+    return firsts[kept], ends[kept]
+
+
 def line_and_sample_places(docs: DataFrame, least: int) -> DataFrame:
     """Short lines with a letter or digit, and sampled word sequences, with their hashes and places."""
     length = _sample_words(least)
@@ -118,10 +130,7 @@ def line_and_sample_places(docs: DataFrame, least: int) -> DataFrame:
         for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             text = value.as_py() or ""
             words = Words(text)
-            firsts, ends = words.lines()
-            spans = zip(words.places[firsts].tolist(), words.places[ends].tolist(), strict=True)
-            named = np.array([any(map(str.isalnum, text[a:b])) for a, b in spans], bool)
-            firsts, ends = (x[named & (ends - firsts < least)] for x in (firsts, ends))
+            firsts, ends = named_lines(words, text, least)
             hashes = range_hashes(words.codes, firsts, ends)
             yield doc_id, ~hashes, words.places[firsts], words.places[ends], True
             runs = words.runs(length)
@@ -149,6 +158,32 @@ def run_places(docs: DataFrame, least: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text", "samples"), lambda batch: _rows(parts(batch)), _PLACED)
 
 
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every document whose text is also that of a document with a smaller id."""
+    digests = staged(
+        docs.filter("doc_id is not null and length(text) > 0").select("doc_id", F.unhex(F.md5("text")).alias("digest")),
+        "text-digests",
+    )
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = digests.join(first.filter("first < last").select("digest", "first"), "digest")
+    return found.filter("doc_id > first").select("doc_id").distinct()
+
+
+def copy_spans(docs: DataFrame, least: int) -> DataFrame:
+    """What to cut from documents that stand earlier as a whole: everything, or all lines if they are short."""
+
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            text = value.as_py()
+            words = Words(text)
+            firsts, ends = (words.places[x] for x in named_lines(words, text, least))
+            if len(words.codes) >= least:
+                firsts, ends = words.places[:1], words.places[-1:]
+            yield {"doc_id": [doc_id] * len(firsts), "start": firsts.astype(np.int32), "end": ends.astype(np.int32)}
+
+    return map_batches(docs.select("doc_id", "text"), rows, "doc_id bigint, start int, end int")
+
+
 def _with_first(placed: DataFrame, label: str) -> DataFrame:
     """The rows of ``placed`` whose hash occurs more than once, with ``first``, the earliest place."""
     first = placed.groupBy("hash").agg(
@@ -179,13 +214,17 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id`` and ``removed``, the spans to cut, in code points of the original
     text, for each document that has any. The copy with the smallest ``doc_id``
-    and place is kept. Null and empty texts have no passages.
+    and place is kept. Null and empty texts have no passages. Repeated rows of
+    one document count as one, and an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
+    copies = staged(whole_copies(docs), "whole-copies")
+    copied = copy_spans(docs.join(copies, "doc_id", "left_semi"), least_words)
+    docs = docs.join(copies, "doc_id", "left_anti")
     shared = staged(_with_first(staged(line_and_sample_places(docs, least_words), "samples"), "shared"), "places")
     samples = shared.filter("not line").groupBy("doc_id").agg(F.collect_set("start").alias("samples"))
     runs = staged(run_places(docs.join(samples, "doc_id"), least_words), "runs")
-    spans = _later(shared.filter("line")).unionByName(_later(_with_first(runs, "shared-runs")))
+    spans = _later(shared.filter("line")).unionByName(_later(_with_first(runs, "shared-runs"))).unionByName(copied)
 
     def rows(batch: pa.RecordBatch) -> dict:
         return {"doc_id": batch.column(0), "removed": [merged(s) for s in batch.column(1).to_pylist()]}
