@@ -26,6 +26,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from tallyhouse.schemas import SIDE_TABLES, TABLES
 
 PARTS_PER_MERGE = 20
+#: Tag of a batch that takes the place of all batches before it.
+WHOLE = "whole"
 
 _COMMIT_SCHEMA = StructType(
     [
@@ -129,14 +131,26 @@ class Warehouse:
                     f"PARTITION (load_batch = '{path.rstrip('/').rsplit('/', 1)[-1]}') LOCATION '{path}'"
                     for n, path in commits if n == name
                 )
-                self.spark.sql(f"ALTER TABLE `{database}`.`{name}` ADD IF NOT EXISTS {parts}")
+                table = f"`{database}`.`{name}`"
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+                if any(n == name and self.tag_of(path) == WHOLE for n, path in commits):
+                    self._hide_replaced(table, name)
+
+    def _hide_replaced(self, table: str, name: str) -> None:
+        """Take batches that a rewrite replaced out of a catalog table. It is external, so their files stay."""
+        valid = {path.rstrip("/").rsplit("/", 1)[-1] for path in self.committed_paths(name)}
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            batch = partition.split("=", 1)[1]
+            if batch not in valid:
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (load_batch = '{batch}')")
 
     def committed_paths(self, table: str) -> list[str]:
-        """Committed batches of a table, plus this handle's own uncommitted ones."""
+        """Committed batches that make up a table, plus this handle's own uncommitted ones."""
         paths = [p for t, p in self._log() if t == table]
         if self._pending:
             paths += [p for t, _, p in self._pending if t == table]
-        return paths
+        whole = [self._stamp(p) for p in paths if self.tag_of(p) == WHOLE]
+        return [p for p in paths if self._stamp(p) >= max(whole)] if whole else paths
 
     # ----------------------------------------------------------------- reads
     def table(self, name: str) -> DataFrame:
@@ -161,6 +175,10 @@ class Warehouse:
         batch = path.rstrip("/").rsplit("/", 1)[-1]
         return batch.split("--", 1)[0] if "--" in batch else None
 
+    @staticmethod
+    def _stamp(path: str) -> str:
+        return path.rstrip("/").rsplit("/", 1)[-1].rsplit("--", 1)[-1]
+
     def append(self, name: str, rows: DataFrame, tag: str | None = None) -> str:
         """Write ``rows`` as a new batch and commit it; returns the batch path.
 
@@ -176,6 +194,20 @@ class Warehouse:
         self._commit(name, batch, path)
         return path
 
+    def rewrite(self, name: str, rows: DataFrame) -> str:
+        """Commit ``rows`` as the whole table in place of all its batches, whose files stay."""
+        self.schemas.setdefault(name, rows.schema)
+        return self.append(name, rows, WHOLE)
+
+    def branch(self, root: str) -> Warehouse:
+        """A warehouse at ``root`` that starts with the same tables, without copying them.
+
+        Neither sees what is written to the other later on.
+        """
+        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        log.filter("table_name != 'published_in'").coalesce(1).write.parquet(f"{root.rstrip('/')}/_commits")
+        return Warehouse(self.spark, root, self.schemas)
+
     # ------------------------------------------------ state (current version)
     def replace(self, name: str, rows: DataFrame, tag: str | None = None) -> str:
         """Commit a new full version of a state table (readers see the latest)."""
