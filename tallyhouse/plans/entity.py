@@ -1,14 +1,16 @@
 """Vendor entity resolution: spelling variants linked transitively into clusters.
 
 Names with the same letters and digits, or the same words in another order, are
-one vendor. Names that agree only in their consonants are compared with their
-neighbour in sorted order and linked if few letters differ. No name is compared
-with all others. Clusters are the connected components of these links.
+one vendor. So are names that agree in their consonants and differ in few
+letters. Of two such names, cut one into one more piece than letters may
+differ: a piece is unchanged in the other. Names meet only at a shared piece,
+so none is compared with all others and no link is lost. Clusters are the
+connected components of these links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import compact_key
@@ -19,6 +21,41 @@ from tallyhouse.plans.warehouse import warehouse_tables
 LETTERS_PER_EDIT = 8
 
 
+def _pieces(of: Column, length: Column, count: Column, text: str, shift: Column) -> Column:
+    """Piece ``of`` of a name of ``length`` letters cut into ``count``, read from ``text`` that many letters further on."""
+    start = F.floor(of * length / count).cast("int")
+    size = F.floor((of + 1) * length / count).cast("int") - start
+    fits = (start + shift >= 0) & (start + shift + size <= F.length(text))
+    return F.when(fits, F.substring(F.col(text), start + shift + 1, size))
+
+
+def near_spellings(spellings: DataFrame) -> DataFrame:
+    """Links between all ``vendor_name`` whose ``compact`` forms share a ``skeleton`` and differ in few letters."""
+    n = F.length("compact")
+    edits = F.floor(F.col("longer") / LETTERS_PER_EDIT).cast("int")
+    piece, key = F.col("piece"), ["skeleton", "longer", "shorter", "piece", "letters"]
+
+    def count_from_zero(to: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), to))
+
+    short = spellings.select(
+        "*", n.alias("shorter"), F.explode(F.sequence(n, n + F.floor(n / (LETTERS_PER_EDIT - 1)).cast("int"))).alias("longer")
+    ).filter((edits > 0) & (F.col("longer") - F.col("shorter") <= edits)).select("*", count_from_zero(edits).alias("piece"))
+    short = short.withColumn("letters", _pieces(piece, F.col("shorter"), edits + 1, "compact", F.lit(0)))
+    long = spellings.withColumn("longer", n).filter(edits > 0).select(
+        "*", F.explode(F.sequence(F.col("longer") - edits, "longer")).alias("shorter")
+    ).select("*", count_from_zero(edits).alias("piece")).select(
+        "*", F.explode(F.sequence(-piece, piece)).alias("shift")
+    )
+    long = long.withColumn("letters", _pieces(piece, F.col("shorter"), edits + 1, "compact", F.col("shift")))
+    met = short.select(*key, F.col("compact").alias("a"), F.col("vendor_name").alias("linked_name")).join(
+        long.select(*key, F.col("compact").alias("b"), "vendor_name").distinct(), key
+    )
+    return met.filter((F.col("a") != F.col("b")) & (F.levenshtein("a", "b") <= edits)).select(
+        "vendor_name", "linked_name"
+    ).distinct()
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """Links (``vendor_name``, ``linked_name``) between names that denote one vendor."""
     words = F.split(F.trim(F.regexp_replace(F.lower("vendor_name"), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -30,20 +67,11 @@ def similar_names(names: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(words), " ").alias("words"),
         skeleton.alias("skeleton"),
     ).filter("compact != ''")
-    links = []
+    links = near_spellings(keyed.groupBy("skeleton", "compact").agg(F.min("vendor_name").alias("vendor_name")))
     for key in ("compact", "words"):
-        first = F.min("vendor_name").over(Window.partitionBy(key))
-        links.append(keyed.select("vendor_name", first.alias("linked_name")))
-    order = Window.partitionBy("skeleton").orderBy("compact", "vendor_name")
-    near = keyed.withColumn("before", F.lag(F.struct("compact", "vendor_name")).over(order))
-    edits = F.levenshtein("compact", "before.compact")
-    longer = F.greatest(F.length("compact"), F.length("before.compact"))
-    links.append(
-        near.filter(edits * LETTERS_PER_EDIT <= longer).select(
-            "vendor_name", F.col("before.vendor_name").alias("linked_name")
-        )
-    )
-    return links[0].union(links[1]).union(links[2])
+        first = keyed.groupBy(key).agg(F.min("vendor_name").alias("linked_name"))
+        links = links.union(keyed.join(first, key).select("vendor_name", "linked_name"))
+    return links
 
 
 def vendor_clusters(names: DataFrame) -> DataFrame:

@@ -52,21 +52,3 @@ def reconcile_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every change between two bank balances with the loaded transactions."""
     readings = balance_readings(read_table(spark, data_dir, "raw_account_balances"))
     return unexplained_changes(readings, warehouse_tables(spark, data_dir))
-
-
-RECONCILE_ACCOUNT_BALANCES_SQL = """
-read AS (SELECT {account} AS account_name, {date} AS d, round({balance}, 2) AS balance, file_time, file_name, row_num
-         FROM raw_account_balances),
-last_read AS (SELECT account_name, d, balance FROM read
-              WHERE account_name IS NOT NULL AND d IS NOT NULL AND balance IS NOT NULL
-              QUALIFY row_number() OVER (PARTITION BY account_name, d ORDER BY file_time DESC, file_name DESC, row_num DESC) = 1),
-spans AS (SELECT account_name, lag(d) OVER w AS from_date, d AS to_date, balance - lag(balance) OVER w AS balance_change
-          FROM last_read WINDOW w AS (PARTITION BY account_name ORDER BY d)),
-booked AS (SELECT s.account_name, s.to_date, sum(CASE WHEN txn_type = 'Income' THEN amount ELSE -abs(amount) END) AS net
-           FROM spans s JOIN txn_loaded t
-             ON t.account_name = s.account_name AND t.full_date > s.from_date AND t.full_date <= s.to_date
-           GROUP BY ALL)
-SELECT s.account_name, s.from_date, s.to_date, s.balance_change::DECIMAL(38,2) AS balance_change,
-       coalesce(b.net, 0)::DECIMAL(38,2) AS booked_net,
-       (s.balance_change - coalesce(b.net, 0))::DECIMAL(38,2) AS unexplained
-FROM spans s LEFT JOIN booked b USING (account_name, to_date) WHERE s.from_date IS NOT NULL"""

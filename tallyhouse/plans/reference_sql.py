@@ -951,3 +951,68 @@ REFERENCE_SQL.update(
         "time_to_close_by_source": TIME_TO_CLOSE_BY_SOURCE_SQL,
     }
 )
+
+RECONCILE_ACCOUNT_BALANCES_SQL = f"""WITH {LOADED_FACTS_SQL},
+read AS (SELECT {_title('account')} AS account_name, {_date('date')} AS d, round({_number('balance')}, 2) AS balance,
+                file_time, file_name, row_num
+         FROM raw_account_balances),
+last_read AS (
+  SELECT account_name, d, balance FROM read
+  WHERE account_name IS NOT NULL AND d IS NOT NULL AND balance IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_name, d ORDER BY file_time DESC, file_name DESC, row_num DESC) = 1),
+spans AS (SELECT account_name, lag(d) OVER w AS from_date, d AS to_date, balance - lag(balance) OVER w AS change
+          FROM last_read WINDOW w AS (PARTITION BY account_name ORDER BY d)),
+booked AS (SELECT s.account_name, s.to_date, sum(CASE WHEN txn_type = 'Income' THEN amount ELSE -abs(amount) END) AS net
+           FROM spans s JOIN txn_loaded t
+             ON t.account_name = s.account_name AND t.full_date > s.from_date AND t.full_date <= s.to_date
+           GROUP BY ALL)
+SELECT account_name, from_date, to_date, change::DECIMAL(38,2) AS balance_change,
+       coalesce(net, 0)::DECIMAL(38,2) AS booked_net, (change - coalesce(net, 0))::DECIMAL(38,2) AS unexplained
+FROM spans LEFT JOIN booked USING (account_name, to_date) WHERE from_date IS NOT NULL"""
+
+STOCK_TRANSFER_PLAN_SQL = f"""WITH stock AS ({STOCK_BY_WAREHOUSE_SQL}),
+line AS (SELECT product_name, warehouse, stock < 0 AS lacks, abs(stock) AS units,
+                sum(abs(stock)) OVER (PARTITION BY product_name, stock < 0 ORDER BY abs(stock) DESC, warehouse
+                                      ROWS UNBOUNDED PRECEDING) AS upto
+         FROM stock WHERE warehouse IS NOT NULL AND stock <> 0),
+pairs AS (SELECT l.product_name, g.warehouse AS from_warehouse, l.warehouse AS to_warehouse,
+                 least(l.upto, g.upto) - greatest(l.upto - l.units, g.upto - g.units) AS quantity
+          FROM line l JOIN line g USING (product_name) WHERE l.lacks AND NOT g.lacks),
+given AS (SELECT product_name, sum(units) FILTER (NOT lacks) AS units FROM line GROUP BY ALL)
+SELECT product_name, from_warehouse, to_warehouse, quantity::BIGINT AS quantity FROM pairs WHERE quantity > 0
+UNION ALL
+SELECT product_name, NULL, warehouse, least(l.units, upto - coalesce(g.units, 0))::BIGINT
+FROM line l JOIN given g USING (product_name) WHERE lacks AND upto > coalesce(g.units, 0)"""
+
+
+def _withdrawn(raw: str, loaded: str, clean: str, clean_id: str, fact: str, key: str) -> str:
+    """The fact rows that differ once the file with the most distinct rows is left out."""
+    top = (
+        f"(SELECT file_name FROM (SELECT DISTINCT * FROM main.{raw}) WHERE file_name IS NOT NULL"
+        " GROUP BY file_name ORDER BY count(*) DESC, file_name LIMIT 1)"
+    )
+    return f"""SELECT '{fact}' AS fact, coalesce(b.id, a.id) AS record_id,
+       CASE WHEN a.id IS NULL THEN 'removed' WHEN b.id IS NULL THEN 'added' ELSE 'replaced' END AS outcome,
+       a.file_name AS new_file_name
+FROM (WITH {LOADED_FACTS_SQL} SELECT {key} AS id, l AS r FROM {loaded} l) b
+FULL JOIN (WITH {raw} AS (SELECT * FROM main.{raw} WHERE file_name IS DISTINCT FROM {top}), {LOADED_FACTS_SQL}
+           SELECT l.{key} AS id, l AS r, c.file_name FROM {loaded} l JOIN {clean} c ON c.{clean_id} = l.{key}) a
+  ON a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR a.r IS DISTINCT FROM b.r"""
+
+
+WITHDRAW_FEED_FILES_SQL = "\nUNION ALL\n".join(
+    [
+        _withdrawn("raw_transactions", "txn_loaded", "clean_transactions", "transaction_id", "fact_transactions", "txn_id"),
+        _withdrawn("raw_leads", "lead_loaded", "clean_sales", "lead_id", "fact_sales_funnel", "lead_id"),
+        _withdrawn("raw_stock_moves", "move_loaded", "clean_inventory", "move_id", "fact_inventory_moves", "move_id"),
+    ]
+)
+
+REFERENCE_SQL.update(
+    {
+        "reconcile_account_balances": RECONCILE_ACCOUNT_BALANCES_SQL,
+        "stock_transfer_plan": STOCK_TRANSFER_PLAN_SQL,
+        "withdraw_feed_files": WITHDRAW_FEED_FILES_SQL,
+    }
+)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 from tallyhouse.functions.text import title_case
 from tallyhouse.operators.components import connected_components
 from tallyhouse.plans import approximate, inventory, reports, views
-from tallyhouse.plans.entity import vendor_clusters
+from tallyhouse.plans.entity import near_spellings, vendor_clusters
 from tallyhouse.plans.warehouse import loaded_warehouse
 
 
@@ -29,6 +31,35 @@ def test_a_long_chain_of_similar_names_is_one_cluster(spark):
     assert len(found) == 45 and len(set(found.values())) == 1
 
 
+def test_no_near_spelling_is_lost(spark):
+    """All pairs, compared one by one, give the same links, also with further names in between."""
+    rng = random.Random(3)
+    names = {"metrofreshmart", "metrofrishmart", "metrofreshmoorat"}
+    for base in ("metrofreshmart", "coralbayoutdoorsupplies", "bluepeak"):
+        for _ in range(60):
+            letters = list(base)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(letters))
+                letters[at : at + rng.randint(0, 1)] = rng.choice("aeiou")
+            names.add("".join(letters))
+    rows = [(re.sub(r"(.)\1+", r"\1", re.sub("[aeiou]", "", n)), n, n) for n in names]
+    found = near_spellings(spark.createDataFrame(rows, "skeleton string, compact string, vendor_name string"))
+    expected = {
+        frozenset((a, b)) for s, a, _ in rows for t, b, _ in rows
+        if s == t and a < b and distance(a, b) * 8 <= max(len(a), len(b))
+    }
+    assert len(expected) > 100 and {frozenset(r) for r in found.collect()} == expected
+
+
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_components_of_chains_hubs_and_nulls(spark):
     links = [(i, i + 1) for i in range(100, 180)] + [(7, i) for i in range(20, 60)] + [(1, None), (3, 3), (9, 8)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
