@@ -256,22 +256,32 @@ def weekly_issues(t: Tables) -> DataFrame:
     )
 
 
-def weekly_demand_forecast(t: Tables, horizon: int = 4, history: int = 8) -> DataFrame:
+def _moves_until(t: Tables, until: dt.date | None) -> DataFrame:
+    """The loaded moves without those dated after ``until``, if given: no move happens after its delivery."""
+    moves = moves_loaded(t)
+    return moves if until is None else moves.filter(F.col("full_date") <= F.lit(until))
+
+
+def weekly_demand_forecast(
+    t: Tables, horizon: int = 4, history: int = 8, until: dt.date | None = None
+) -> DataFrame:
     """Forecast of weekly issued units per product for the next ``horizon`` weeks.
 
     The forecast is the mean of the last ``history`` calendar weeks up to the
     latest week with any move, the same for all products. Weeks without issues
     count as 0, so a product that stopped selling, or never sold, forecasts 0:
-    future dead stock.
+    future dead stock. Moves dated after ``until``, the last delivery, have a
+    mistyped date and don't set the latest week.
     """
-    moves = moves_loaded(t)
+    moves = _moves_until(t, until)
     last = moves.agg(F.max(F.date_trunc("week", "full_date")).cast("date").alias("_last_week"))
     last_week = F.lit(last.first()[0]).cast("date")
-    recent = weekly_issues(t).filter(F.col("week_start") > F.date_sub(last_week, 7 * history))
+    weeks = F.col("week_start").between(F.date_sub(last_week, 7 * history - 1), last_week)
+    recent = weekly_issues(t).filter(weeks)
     issued = recent.groupBy("product_name").agg(
         F.sum("issued").alias("_issued"), F.count(F.lit(1)).alias("_weeks")
     )
-    products = moves.select("product_name").filter("product_name is not null").distinct()
+    products = moves_loaded(t).select("product_name").filter("product_name is not null").distinct()
     stats = products.join(issued, "product_name", "left").select(
         "product_name",
         last_week.alias("_last_week"),
@@ -294,13 +304,17 @@ def weekly_demand_forecast(t: Tables, horizon: int = 4, history: int = 8) -> Dat
     )
 
 
-def reorder_alerts(t: Tables, lead_time_days: int = 14, window_days: int = 90) -> DataFrame:
+def reorder_alerts(
+    t: Tables, lead_time_days: int = 14, window_days: int = 90, until: dt.date | None = None
+) -> DataFrame:
     """Products whose stock runs out within the lead time at their recent issue rate.
 
     The issue rate is the units issued in the ``window_days`` up to the
-    latest move date in the data, per day; days of cover = stock / rate.
+    latest move date in the data, per day; days of cover = stock / rate. Moves
+    dated after ``until``, the last delivery, have a mistyped date and count
+    for the stock only.
     """
-    m = moves_loaded(t)
+    m = _moves_until(t, until)
     as_of = F.lit(m.agg(F.max("full_date")).first()[0]).cast("date")
     recent = (
         m.filter((F.col("move_type") == "OUT") & (F.col("full_date") > F.date_sub(as_of, window_days)))

@@ -6,7 +6,10 @@ The warehouse is loaded once per input folder and application (see
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import finance, inventory, sales
 from tallyhouse.plans.warehouse import warehouse_tables
@@ -205,9 +208,14 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.product_abc_classes(_t(spark, data_dir))
 
 
+def _last_delivery(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The date of the latest file of stock moves."""
+    return read_table(spark, data_dir, "raw_stock_moves").agg(F.max("file_time").cast("date")).first()[0]
+
+
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.weekly_demand_forecast(_t(spark, data_dir))
+    return inventory.weekly_demand_forecast(_t(spark, data_dir), until=_last_delivery(spark, data_dir))
 
 
 def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.reorder_alerts(_t(spark, data_dir))
+    return inventory.reorder_alerts(_t(spark, data_dir), until=_last_delivery(spark, data_dir))

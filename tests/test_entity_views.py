@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+from functools import partial
 
 from tallyhouse.functions.text import title_case
 from tallyhouse.operators.components import connected_components
@@ -117,3 +118,18 @@ def test_alerts_without_moves_keep_their_columns(spark, small_dir):
     tables["fact_inventory_moves"] = tables["fact_inventory_moves"].limit(0)
     none = inventory.reorder_alerts(tables)
     assert none.columns == full and none.count() == 0
+
+
+def test_a_mistyped_future_date_silences_nothing(spark, small_dir):
+    tables = dict(loaded_warehouse(spark, small_dir).tables())
+    last = inventory.moves_loaded(tables).selectExpr("max(full_date)").first()[0]
+    jobs = (inventory.weekly_demand_forecast, partial(inventory.reorder_alerts, lead_time_days=2000))
+    before = {job: job(tables, until=last).collect() for job in jobs}
+    future = spark.createDataFrame([(-1, dt.date(2099, 1, 1))], "date_id long, full_date date")
+    tables["dim_date"] = tables["dim_date"].unionByName(future, allowMissingColumns=True)
+    stray = tables["fact_inventory_moves"].filter("move_type = 'IN'").limit(1).selectExpr("* except (date_id, quantity)")
+    tables["fact_inventory_moves"] = tables["fact_inventory_moves"].unionByName(
+        stray.selectExpr("*", "-1L as date_id", "0 as quantity")
+    )
+    for job, rows in before.items():
+        assert rows and sorted(job(tables, until=last).collect()) == sorted(rows)
