@@ -21,9 +21,9 @@ from tallyhouse.sources.warehouse_store import Warehouse
 from tallyhouse.streaming.jobs import first_ever, raw_schema, read_landing, start_stream
 
 
-def expense_stream(spark: SparkSession, landing: str, files_per_trigger: int) -> DataFrame:
+def expense_stream(spark: SparkSession, landing: str, files_per_trigger: int | None) -> DataFrame:
     """The expenses that a load would take from arriving files: first row per id, then the rules of the fact."""
-    rows = prepare_transactions(read_landing(spark, landing, TRANSACTIONS, files_per_trigger), distinct=False)
+    rows = prepare_transactions(read_landing(spark, landing, raw_schema(TRANSACTIONS), files_per_trigger), distinct=False)
     firsts = first_ever(
         rows.select("transaction_id", "date", "amount", "type", "vendor", "account", *ORDER_COLS), "transaction_id"
     )
@@ -163,7 +163,7 @@ def start_stalled_leads_stream(
             wh.replace("lead_clock", spark.createDataFrame([(times,)], CLOCK), tag)
         wh.replace("waiting_leads", rows.filter(F.col("file_time") == F.lit(latest).cast("timestamp_ntz")), tag)
 
-    stream = read_landing(spark, landing, SALES, files_per_trigger)
+    stream = read_landing(spark, landing, raw_schema(SALES), files_per_trigger)
     return start_stream(stream, wh, write, checkpoint, "stalled_lead_watch")
 
 
@@ -209,7 +209,7 @@ def start_overdraft_stream(
     side's files have passed the time in which a match could still arrive.
     """
     wh = Warehouse(spark, state_root)
-    raw = spark.readStream.schema(RAW_READING).option("maxFilesPerTrigger", files_per_trigger).parquet(balances)
+    raw = read_landing(spark, balances, RAW_READING, files_per_trigger)
     readings = account_readings(raw).select(
         F.lit("balance").alias("side"), "file_time",
         F.struct("file_name", "row_num", "account_name", F.col("full_date").alias("balance_date"), "balance", "file_time")
