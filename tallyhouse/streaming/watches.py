@@ -201,7 +201,7 @@ def _explained(readings: DataFrame, expenses: DataFrame, days_before: int, days_
 
 def start_overdraft_stream(
     spark: SparkSession, transactions: str, balances: str, checkpoint: str, state_root: str,
-    files_per_trigger: int = 4, days_before: int = 3, days_apart: int = 60,
+    files_per_trigger: int | None = None, days_before: int = 3, days_apart: int = 60,
 ) -> StreamingQuery:
     """Match overdrawn balances with the expenses just before them, from two landing folders.
 
