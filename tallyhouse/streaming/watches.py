@@ -7,6 +7,9 @@ replay of it is skipped.
 
 from __future__ import annotations
 
+import datetime as dt
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -125,12 +128,14 @@ def _find_stalled(leads: DataFrame, rows: DataFrame, before, idle_days: int) ->
     spans = known.unionByName(arrived).select(
         "lead_id", "since", F.lead("since").over(by_time).alias("until"), F.max("current").over(by_time).alias("current")
     )
-    passed = F.filter(F.lit(times).cast("array<timestamp_ntz>"), lambda t: (
-        (F.col("since").isNull() | (t >= F.col("since"))) & (F.col("until").isNull() | (t < F.col("until")))
-        & (t.cast("date") > F.date_add("current.stage_date", idle_days))
-    ))
-    return spans.withColumn("reported_at", F.array_min(passed)).filter(
-        F.col("reported_at").isNotNull() & F.col("current.stage").isin(*OPEN_STAGES)
+    # The first file time on or after each day, by the day's distance from the first one.
+    begin = times[0].date()
+    days = [begin + dt.timedelta(d) for d in range((times[-1].date() - begin).days + 1)]
+    next_times = F.lit([times[bisect_left(times, dt.datetime.combine(d, dt.time()))] for d in days]).cast("array<timestamp_ntz>")
+    overdue = F.datediff(F.date_add("current.stage_date", idle_days + 1), F.lit(begin))
+    reported = F.greatest("since", F.get(next_times, F.greatest(overdue, F.lit(0))))
+    return spans.filter(overdue < len(days)).withColumn("reported_at", reported).filter(
+        (F.col("until").isNull() | (F.col("reported_at") < F.col("until"))) & F.col("current.stage").isin(*OPEN_STAGES)
     ).select(
         "lead_id", "current.stage", "current.stage_date", "reported_at", "current.sales_rep", "current.expected_value"
     )
@@ -142,7 +147,7 @@ def _last_time(wh: Warehouse):
 
 
 def start_stalled_leads_stream(
-    spark: SparkSession, landing: str, checkpoint: str, state_root: str, files_per_trigger: int = 4, idle_days: int = 60
+    spark: SparkSession, landing: str, checkpoint: str, state_root: str, files_per_trigger: int | None = None, idle_days: int = 60
 ) -> StreamingQuery:
     """Report each open lead that has stood in one stage for more than ``idle_days``.
 
