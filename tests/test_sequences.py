@@ -65,3 +65,10 @@ def test_running_total_matches_brute_force(spark):
             acc += v
             want[(k, t)] = acc
     assert got == want
+
+
+def test_previous_rows_move_the_rows_once(spark):
+    df = spark.createDataFrame([("a", t, t) for t in range(9)], "k string, t int, v int")
+    found = with_previous(range_ranked(df, "k", ["t"]), "k", ["t"], ["v"])
+    # One for the rows; three for the last rows of the runs: by run, by key, and by run again.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4

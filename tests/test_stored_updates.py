@@ -75,3 +75,10 @@ def test_stopped_load_keeps_finished_dimensions(spark, wh, monkeypatch):
     run_loads(reopened, clean)
     assert sorted(map(tuple, reopened.table("dim_account").collect())) == before
     assert reopened.table("fact_transactions").count() == 2
+
+
+def test_a_first_load_joins_with_nothing_stored(spark, wh):
+    rows = wh.unread(raw(spark, MOVES, [move()]), MOVES.name)
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 1
+    assert wh.table("dim_product").schema == wh.schemas["dim_product"]
