@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from rows import LEADS, MOVES, TXN, lead, move, raw, txn
 
 from tallyhouse.plans import approximate, profiling, reports
 from tallyhouse.plans.warehouse import Feeds
@@ -50,3 +51,16 @@ def test_column_profile_counts(spark, small_dir):
     (profile,) = [r.asDict() for (_, column), r in rows.items() if column == "region"]
     assert profile["nulls"] == values[None]
     assert profile["rows"] == sum(values.values())
+
+
+def test_copies_of_a_row_are_no_duplicate_ids(spark, tmp_path):
+    resent = txn(transaction_id="A", row=1)
+    rows = [resent, resent, txn(transaction_id="A", row=2, file=2), txn(transaction_id="B", row=3), txn(transaction_id="B", row=3)]
+    rows += [txn(transaction_id="C", row=4), txn(transaction_id="C", row=5, amount="-11"), txn(transaction_id=None, row=6)]
+    for spec, made in ((TXN, rows), (LEADS, [lead()]), (MOVES, [move()])):
+        raw(spark, spec, made).write.parquet(f"{tmp_path}/{spec.table}.parquet")
+    report = profiling.duplicate_id_report(spark, str(tmp_path))
+    found = {r["record_id"]: (r["occurrences"], r["payloads"], r["files"]) for r in report.collect()}
+    assert found == {"A": (2, 1, 2), "C": (2, 2, 1)}
+    # Whole rows are never sorted to find their copies.
+    assert "SortAggregate" not in report._jdf.queryExecution().executedPlan().toString()
