@@ -126,7 +126,7 @@ def with_trie_nodes(words: DataFrame, column: str, nodes: str) -> DataFrame:
     words. Words are distinct and not null. They are sorted over range
     partitions, so no part of the trie has to fit into one task.
     """
-    ranked = range_ranked(words, column, [])
+    ranked = range_ranked(words, column, []).withColumn("_part", F.col("_part.number"))
     starts = _partition_starts(ranked, column)
     kept = [c for c in words.columns if c != "own"]
 
