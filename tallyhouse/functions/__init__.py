@@ -9,6 +9,7 @@ from tallyhouse.functions.text import (
     missing_to_null,
     is_missing_trimmed,
     strip_ws,
+    strip_ws_each,
     title_case,
     title_of_trimmed,
     upper_trim,
@@ -38,6 +39,7 @@ __all__ = [
     "parse_number",
     "round_half_away",
     "strip_ws",
+    "strip_ws_each",
     "title_case",
     "upper_trim",
     "yes_flag",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import StructType
 from rows import LEADS, MOVES, TXN, lead, move, raw, txn
 
@@ -90,3 +92,17 @@ def test_staged_csv_is_replaced_by_the_next_write(spark, tmp_path):
         write_staged_csv(spark.createDataFrame([(t,) for t in rows], "note string"), f"{tmp_path}/notes")
     back = read_staged_csv(spark, f"{tmp_path}/notes", StructType().add("note", "string"))
     assert sorted(r["note"] for r in back.collect()) == sorted(texts)
+
+
+@pytest.mark.parametrize(
+    "clean, schema, row", [(clean_transactions, TXN, txn), (clean_sales, LEADS, lead), (clean_inventory, MOVES, move)]
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys, clean, schema, row):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # An adaptive plan shows its code only after it ran.
+    try:
+        clean(raw(spark, schema, [row()])).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

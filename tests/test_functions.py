@@ -13,6 +13,8 @@ from tallyhouse.functions import (
     missing_to_null,
     parse_date,
     parse_number,
+    strip_ws,
+    strip_ws_each,
     title_case,
     yes_flag,
 )
@@ -33,6 +35,13 @@ def test_title_case_is_idempotent(spark):
     assert _one(spark, once, title_case) == once
 
 
+def test_trimming_together_equals_trimming_alone(spark):
+    texts = ["plain", "~", "\u00a0x", "x\u3000", "é", " a b ", "\t", "", "x\x7f", "\x1cx\x85", None]
+    together = _one(spark, [texts], strip_ws_each, "v array<string>")
+    assert together == [_one(spark, texts, strip_ws)]
+    assert together == [[t and t.strip() for t in texts]]
+
+
 def test_missing_tokens_become_null(spark):
     got = _one(spark, ["NA", " n/a ", "None", "#N/A", "  ", "NaN", "Nan", "ok"], missing_to_null)
     assert got == [None, None, None, None, None, None, "Nan", "ok"]
