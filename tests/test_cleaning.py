@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql.types import StructType
 from rows import LEADS, MOVES, TXN, lead, move, raw, txn
 
-from tallyhouse.plans.cleaning import clean_inventory, clean_sales, clean_transactions, feed_rejects
+from tallyhouse.plans.cleaning import (
+    clean_inventory,
+    clean_sales,
+    clean_transactions,
+    compared_rows,
+    feed_rejects,
+)
 from tallyhouse.sources.feeds import distinct_rows
 from tallyhouse.sources.staged_csv import read_staged_csv, write_staged_csv
 
@@ -106,3 +112,11 @@ def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys, cl
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_compared_rows_count_copies_and_moved_values(spark):
+    schema = "a string, b string, n int"
+    written = spark.createDataFrame([("x", None, 1), ("x", None, 1), ("y", "", 2), (None, "z", 3)], schema)
+    read = spark.createDataFrame([("x", "", 1), ("y", None, 2), ("z", None, 3)], schema)
+    assert compared_rows(written, read).first() == (4, 3, 2)
+    assert compared_rows(written.limit(0), read.limit(0)).first() == (0, 0, 0)
