@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import missing_to_null
+from tallyhouse.operators.dedupe import row_digest
 from tallyhouse.plans.batch_loads import IDS, clean_batch, fact_views
 from tallyhouse.plans.warehouse import loaded_warehouse, run_loads
 from tallyhouse.session import checkpoint_root, scratch_path
@@ -26,14 +27,24 @@ TARGETS = {
     INVENTORY.name: ("fact_inventory_moves", "move_id", "kept_move_ids"),
 }
 
+#: Up to so many ids of withdrawn rows go to every task, some tens of megabytes.
+FEW_IDS = 500_000
+
 
 def fullest_file(raw: DataFrame) -> str | None:
     """The file with the most distinct rows, the first by name among equals."""
-    counts = raw.filter("file_name is not null").distinct().groupBy("file_name").count()
+    rows = raw.filter("file_name is not null").select("file_name", *row_digest([F.col(c) for c in raw.columns]))
+    counts = rows.distinct().groupBy("file_name").count()
     top = counts.orderBy(F.desc("count"), "file_name").first()
     return top["file_name"] if top else None
 
 
+def _kept_near(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to every task if they are few, so that the large tables they are matched with stay in place."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def _changed_facts(before: DataFrame, after: DataFrame, fact: str, key: str, files: DataFrame) -> DataFrame:
     """Ids whose rows differ, with the outcome and the file behind the new row."""
     row = F.struct(*[c for c in before.columns if c != key])
@@ -62,7 +73,7 @@ def withdraw_files(wh: Warehouse, raw: dict[str, DataFrame], files: list[str]) -
     gone, left = {}, {}
     for spec in (s for s in FEEDS if s.name in raw):
         rows = raw[spec.name].withColumn("_id", missing_to_null(spec.id_col))
-        gone[spec.name] = rows.filter(withdrawn & F.col("_id").isNotNull()).select("_id").distinct().checkpoint()
+        gone[spec.name] = _kept_near(rows.filter(withdrawn & F.col("_id").isNotNull()).select("_id").distinct())
         left[spec.name] = rows.filter(~withdrawn).join(gone[spec.name], "_id", "left_semi").drop("_id")
     before = fact_views(wh.tables())
     with wh.transaction():
